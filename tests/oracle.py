@@ -1,0 +1,69 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+TABLES = ["rental_hours", "feed_lines", "feed_files", "job_runs", "resource_samples", "resource_limits"]
+
+
+def duck_rows(sql: str, tables_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v, places):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, places) + 0.0
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, places) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, places) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def normalized(rows, places=6):
+    return [tuple(_norm(v, places) for v in row) for row in rows]
+
+
+def assert_same(df, sql: str, tables_dir: str, ordered: bool = False, places: int = 4):
+    """Spark rows of ``df`` equal DuckDB rows of ``sql`` (same columns, values to ``places``)."""
+    cols, expected = duck_rows(sql, tables_dir)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
+    got = normalized(df.collect(), 12)
+    want = normalized(expected, 12)
+    if not ordered:
+        got = sorted(got, key=lambda r: _key(normalized([r], places)[0]))
+        want = sorted(want, key=lambda r: _key(normalized([r], places)[0]))
+    assert len(got) == len(want), (len(got), len(want))
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)), (g, w)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-12)
+    return a == b
