@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourwise.session import checkpoint_root
+
 # Largest lookup side, in rows, that is copied to every executor.
 DEFAULT_BROADCAST_ROWS = 100_000
 
@@ -12,18 +14,11 @@ DEFAULT_BROADCAST_ROWS = 100_000
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are written there,
-    so a lost executor does not force a rescan of the source; without one the rows are
-    cached and recomputed from lineage if a block is lost.
+    The rows are written to the shared checkpoint folder (``spark.checkpoint.dir``), so a
+    lost executor does not force a rescan of the source.
     """
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        spark.sparkContext.setCheckpointDir(root)
-        return df.checkpoint(eager=True)
-    cached = df.cache()
-    cached.count()
-    return cached
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

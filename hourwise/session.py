@@ -41,11 +41,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write checkpoints, stream progress and intermediate tables there, so the folder
-    must be visible to every executor.  It is an error to run such a job without it.
+    must be visible to every executor.  When the setting is absent, a folder inside the
+    session's table warehouse (``spark.sql.warehouse.dir``, shared storage on a cluster)
+    is used instead.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
