@@ -15,23 +15,23 @@ from pyspark.sql import types as T
 NULL_TOKENS = ["", "NULL", "null", "\\N", "N/A"]
 
 # An optional minus and ASCII digits, optionally followed by '.' and zeros only.
-INTEGER_PATTERN = r"^-?[0-9]+(\.0*)?$"
+INTEGER_PATTERN = r"^-?[0-9]+(\.0*)?\z"
 # Decimal notation with an optional sign and exponent.
-DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Other date layouts some senders use; each must name a real calendar date.
 ALTERNATE_DATE_FORMATS = [
-    (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"),
-    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
-    (r"^[0-9]{8}$", "yyyyMMdd"),
+    (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z", "yyyy/MM/dd"),
+    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "MM/dd/yyyy"),
+    (r"^[0-9]{8}\z", "yyyyMMdd"),
 ]
 
 
 def clean_field(c: Column) -> Column:
     """Trim spaces and tabs, then remove one pair of enclosing double quotes."""
-    trimmed = F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
-    return F.regexp_replace(trimmed, r'^"(.*)"$', "$1")
+    trimmed = F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
+    return F.regexp_replace(trimmed, r'^"(.*)"\z', "$1")
 
 
 def null_if_token(c: Column, tokens: list[str] | None = None) -> Column:
@@ -50,7 +50,7 @@ def parse_double(text: Column) -> Column:
 
 
 def parse_date_with(text: Column, pattern: str, fmt: str) -> Column:
-    return F.when(text.rlike(pattern), F.try_to_date(text, F.lit(fmt)))
+    return F.when(text.rlike(pattern), F.try_to_date(text, fmt))
 
 
 def parse_iso_date(text: Column) -> Column:
