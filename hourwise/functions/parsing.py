@@ -28,10 +28,50 @@ ALTERNATE_DATE_FORMATS = [
 ]
 
 
+def trim_blanks(c: Column) -> Column:
+    """Remove leading and trailing spaces and tabs (no regular expression involved)."""
+    return F.trim(c, F.lit(" \t"))
+
+
+def unquote(t: Column) -> Column:
+    """Remove one pair of enclosing double quotes."""
+    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
+    return F.when(quoted, F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t)
+
+
 def clean_field(c: Column) -> Column:
     """Trim spaces and tabs, then remove one pair of enclosing double quotes."""
-    trimmed = F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
-    return F.regexp_replace(trimmed, r'^"(.*)"\z', "$1")
+    return unquote(trim_blanks(c))
+
+
+def clean_texts(fields: Column, n: int) -> Column:
+    """The first ``n`` fields, cleaned, with null tokens as NULL (NULL for missing fields).
+
+    Written as ``transform`` over the array so that each step refers to its input once:
+    a predicate on a column derived from the texts then carries one copy of the parse
+    when the optimizer pushes it towards the scan, not one copy per reference.
+    """
+    padded = F.array(*[F.try_element_at(fields, F.lit(i + 1)) for i in range(n)])
+    cleaned = F.transform(F.transform(padded, lambda x: trim_blanks(x)), lambda x: unquote(x))
+    return F.transform(cleaned, lambda x: null_if_token(x))
+
+
+def is_valid(text: Column, kind: Column, date_parser=None) -> Column:
+    """True when a cleaned text is NULL or parses as ``kind`` (int, bigint, double, date)."""
+    date_parser = date_parser or parse_iso_date
+    ok = (
+        F.when(kind == "int", parse_integer(text, T.IntegerType()).isNotNull())
+        .when(kind == "bigint", parse_integer(text, T.LongType()).isNotNull())
+        .when(kind == "double", parse_double(text).isNotNull())
+        .when(kind == "date", date_parser(text).isNotNull())
+        .otherwise(F.lit(True))
+    )
+    return text.isNull() | ok
+
+
+def drop_trailing_cr(c: Column) -> Column:
+    """Remove one trailing carriage return."""
+    return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def null_if_token(c: Column, tokens: list[str] | None = None) -> Column:
@@ -41,7 +81,7 @@ def null_if_token(c: Column, tokens: list[str] | None = None) -> Column:
 
 def parse_integer(text: Column, dtype: T.DataType) -> Column:
     """Integer value of ``text`` or NULL; out-of-range values are NULL as well."""
-    digits = F.regexp_extract(text, r"^(-?[0-9]+)", 1)
+    digits = F.substring_index(text, ".", 1)
     return F.when(text.rlike(INTEGER_PATTERN), digits.try_cast(dtype))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourwise.jobs import common
-from hourwise.plans import reports
+from hourwise.plans import models, reports
 
 
 def stage_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,3 +118,13 @@ def bi_label_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def verify_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.verify_load_summary(common.raw_table(spark, tables_dir))
 
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the raw table, the weather dimension and the hourly fact, to check a build."""
+    stg = common.staging(spark, tables_dir)
+    return reports.row_counts({
+        "raw": common.raw_table(spark, tables_dir),
+        "dim_weather": models.dim_weather(stg),
+        "fct_hourly_rentals": models.fact_hourly_rentals(stg),
+    })

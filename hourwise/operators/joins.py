@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourwise.session import checkpoint_root
 
 # Largest lookup side, in rows, that is copied to every executor.
-DEFAULT_BROADCAST_ROWS = 100_000
+DEFAULT_BROADCAST_ROWS = 20_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -22,11 +22,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialize a lookup side and mark it for broadcast if it has at most ``max_rows`` rows.
+    """A lookup side marked for broadcast when it has at most ``max_rows`` rows.
 
-    Larger sides are returned unmarked, so the join falls back to a shuffle join (which
-    adaptive execution may still split for skew).
+    At most ``max_rows + 1`` rows are fetched to check the size; a side within the bound
+    is rebuilt from those rows as a local relation (no lineage left to recompute) and
+    broadcast.  A larger side is returned as it is, so the join falls back to a shuffle
+    join, which adaptive execution may still split for skew.
     """
-    small = materialize(df)
-    rows = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if rows <= max_rows else small
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

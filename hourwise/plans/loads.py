@@ -43,8 +43,8 @@ def load_error_report(feed_lines: DataFrame) -> DataFrame:
     rec = feed.parsed_records(feed_lines)
     bad = [
         F.when(
-            F.col(f"t{i}").isNotNull() & F.col(name).isNull(),
-            F.struct(F.lit(name).alias("column_name"), F.col(f"t{i}").alias("raw_value")),
+            feed.text_at(i).isNotNull() & F.col(name).isNull(),
+            F.struct(F.lit(name).alias("column_name"), feed.text_at(i).alias("raw_value")),
         )
         for i, (name, _) in enumerate(RAW_FIELDS)
     ]
@@ -189,7 +189,7 @@ def manifest_reconciliation(feed_files: DataFrame, feed_lines: DataFrame) -> Dat
     """Declared against received record counts for every manifest entry."""
     _, body = feed.split_feed(feed_lines)
     received = (
-        body.where(F.regexp_replace("line", "\r$", "") != "")
+        body.where(P.drop_trailing_cr(F.col("line")) != "")
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("received_records"))
     )
@@ -216,7 +216,7 @@ def inferred_types(feed_lines: DataFrame) -> DataFrame:
     fields = feed.record_fields(feed.split_feed(feed_lines)[1])
     aggs = []
     for i in range(EXPECTED_FIELDS):
-        t = F.col(f"t{i}")
+        t = feed.text_at(i)
         aggs += [
             F.count(t).alias(f"n{i}"),
             F.count_if(t.rlike(P.INTEGER_PATTERN)).alias(f"int{i}"),
@@ -247,7 +247,7 @@ def read_with_inferred_types(feed_lines: DataFrame) -> DataFrame:
     fields = feed.record_fields(feed.split_feed(feed_lines)[1])
     cols = []
     for i, name in enumerate(RAW_NAMES):
-        t = F.col(f"t{i}")
+        t = feed.text_at(i)
         kind = types[name]
         if kind in ("int", "bigint"):
             value = P.parse_integer(t, kind)

@@ -415,3 +415,9 @@ select count(*) as total_records, count(distinct instant) as unique_records,
        min(dteday) as earliest_date, max(dteday) as latest_date, cast(sum(cnt) as bigint) as total_rentals
 from rental_hours
 """
+
+TABLE_ROW_COUNTS_SQL = MODELS_SQL + """
+select 'raw' as table_name, (select count(*) from rental_hours) as row_count
+union all select 'dim_weather', (select count(*) from dim)
+union all select 'fct_hourly_rentals', (select count(*) from fct)
+"""

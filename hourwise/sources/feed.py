@@ -52,6 +52,17 @@ def header_positions(feed_lines: DataFrame) -> DataFrame:
     return feed_lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Parsing costs CPU per line; an input read as one or two splits (a small table stored
+    as a single row group, say) would otherwise parse on one core.  Inputs that already
+    have enough partitions are returned untouched, so large feeds are not reshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def split_feed(feed_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Header lines and record lines of every file.
 
@@ -60,47 +71,50 @@ def split_feed(feed_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     share of them).
     """
     headers = broadcast_if_small(header_positions(feed_lines))
-    tagged = feed_lines.join(headers, "file_name", "inner")
+    tagged = spread(feed_lines).join(headers, "file_name", "inner")
     header_lines = tagged.where(F.col("line_no") == F.col("header_no")).select("file_name", "line_no", "line")
     body = tagged.where(F.col("line_no") > F.col("header_no")).select("line_id", "file_name", "line_no", "line")
     return header_lines, body
 
 
 def _without_cr(line):
-    return F.regexp_replace(line, "\r$", "")
+    return P.drop_trailing_cr(line)
+
+
+FIELD_KINDS = [dtype.simpleString() for _, dtype in RAW_FIELDS]
 
 
 def record_fields(body: DataFrame) -> DataFrame:
-    """Record lines split into fields: ``file_name, line_no, fields, field_count, t0..t16``.
+    """Record lines split into fields: ``file_name, line_no, fields, field_count, texts``.
 
-    ``fields`` are the raw texts; ``t<i>`` is field ``i`` trimmed, unquoted, with null tokens
-    turned into NULL (NULL when the field is missing).  Empty lines give no record.
+    ``fields`` are the raw texts; ``texts[i]`` is field ``i`` trimmed, unquoted, with null
+    tokens turned into NULL (NULL when the field is missing).  Empty lines give no record.
     """
     text = _without_cr(F.col("line"))
     split = body.select("file_name", "line_no", text.alias("text")).where(F.col("text") != "").select(
         "file_name", "line_no", F.split(F.col("text"), ",", -1).alias("fields")
     )
-    texts = [
-        P.null_if_token(P.clean_field(F.try_element_at(F.col("fields"), F.lit(i + 1)))).alias(f"t{i}")
-        for i in range(len(RAW_FIELDS))
-    ]
-    return split.select("file_name", "line_no", "fields", F.size("fields").alias("field_count"), *texts)
+    return split.select(
+        "file_name", "line_no", "fields", F.size("fields").cast("int").alias("field_count"),
+        P.clean_texts(F.col("fields"), len(RAW_FIELDS)).alias("texts"),
+    )
+
+
+def text_at(i: int):
+    """Cleaned text of field ``i`` (0-based) of a record."""
+    return F.col("texts")[i]
 
 
 def typed_records(fields: DataFrame, date_parser=P.parse_iso_date) -> DataFrame:
-    """Typed records with defect counts (and the cleaned texts ``t0..t16`` kept)."""
-    typed, bad = [], []
+    """Typed records with ``bad_fields``: non-NULL texts among the 17 that do not parse."""
+    typed = []
     for i, (name, dtype) in enumerate(RAW_FIELDS):
-        t = F.col(f"t{i}")
-        value = date_parser(t) if name == "dteday" else P.parse_typed(t, dtype)
+        value = date_parser(text_at(i)) if name == "dteday" else P.parse_typed(text_at(i), dtype)
         typed.append(value.alias(name))
-    out = fields.select("*", *typed)
-    for i, (name, _) in enumerate(RAW_FIELDS):
-        bad.append(F.when(F.col(f"t{i}").isNotNull() & F.col(name).isNull(), 1).otherwise(0))
-    total = bad[0]
-    for b in bad[1:]:
-        total = total + b
-    return out.withColumn("bad_fields", total.cast("int")).withColumn("field_count", F.col("field_count").cast("int"))
+    kinds = F.array(*[F.lit(k) for k in FIELD_KINDS])
+    valid = F.zip_with(F.col("texts"), kinds, lambda t, k: P.is_valid(t, k, date_parser))
+    bad = F.size(F.filter(valid, lambda v: ~v)).cast("int")
+    return fields.select("*", *typed, bad.alias("bad_fields"))
 
 
 def parsed_records(feed_lines: DataFrame, date_parser=P.parse_iso_date) -> DataFrame:
@@ -122,7 +136,7 @@ def header_names(header_lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(_without_cr(F.col("line")), "^" + BYTE_ORDER_MARK, "")
     return header_lines.select(
         "file_name",
-        F.transform(F.split(text, ",", -1), lambda n: F.regexp_replace(n, r"^[ \t]+|[ \t]+$", "")).alias("names"),
+        F.transform(F.split(text, ",", -1), P.trim_blanks).alias("names"),
     )
 
 

@@ -46,3 +46,7 @@ def test_load_preview_takes_smallest_instants(spark, odd_dir):
     rows = jobs.load_preview(spark, odd_dir).collect()
     assert len(rows) == 5
     assert [r.instant for r in rows] == sorted(r.instant for r in rows)
+
+
+def test_table_row_counts(spark, odd_dir):
+    assert_same(jobs.table_row_counts(spark, odd_dir), reports.TABLE_ROW_COUNTS_SQL, odd_dir)
