@@ -15,6 +15,7 @@ from hourwise.operators import checks as C
 from hourwise.plans import models
 from hourwise.plans.models import MODELS_SQL
 from hourwise.schema import RAW_RANGES
+from hourwise.sources.tables import overwrite_table
 
 ALLOWED_SEASON_IDS = (1, 2, 3, 4)
 ALLOWED_WEATHER_IDS = (1, 2, 3, 4)
@@ -79,9 +80,8 @@ def test_failures(raw: DataFrame) -> DataFrame:
 
 
 def store_failures(failures: DataFrame, path: str) -> str:
-    """Write failures as Parquet partitioned by test, replacing earlier runs' output."""
-    failures.write.mode("overwrite").partitionBy("test").parquet(path)
-    return path
+    """Publish failures as a new version of the table at ``path``, partitioned by test."""
+    return overwrite_table(failures, path, partition_by=["test"])
 
 
 def null_counts(raw: DataFrame) -> DataFrame:

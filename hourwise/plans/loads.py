@@ -150,8 +150,8 @@ def prepare_extract(feed_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_extract(extract: DataFrame, path: str) -> str:
-    """Write the extract as headerless CSV text (one record per line)."""
-    extract.write.mode("overwrite").text(path)
+    """Write the extract as headerless CSV text (one record per line) into the new folder ``path``."""
+    extract.write.mode("errorifexists").text(path)
     return path
 
 

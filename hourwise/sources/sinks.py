@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 
 def export_csv(df: DataFrame, path: str, header: bool = True) -> str:
-    """Write ``df`` as CSV (with a header line by default), replacing ``path``.
+    """Write ``df`` as CSV (with a header line by default) into the new folder ``path``.
 
     Dates print as ``yyyy-MM-dd`` and timestamps as ISO text.  Files are written in
     parallel, one per partition; an ordered ``df`` keeps its order across part files.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", header)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

@@ -68,17 +68,33 @@ def _new_version_name() -> str:
     return f"{VERSION_PREFIX}{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
 
 
-def overwrite_table(df: DataFrame, path: str) -> str:
+def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the table's contents by writing a new committed version; returns its path.
 
     Earlier versions stay on storage until a retention job removes them, so a reader that
     already resolved an older version keeps reading consistent data.
     """
     target = f"{path.rstrip('/')}/{_new_version_name()}"
-    df.write.mode("errorifexists").parquet(target)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     return target
 
 
+def write_once(df: DataFrame, path: str) -> str:
+    """Write ``df`` as Parquet at ``path`` unless a committed write is already there.
+
+    Used for outputs keyed by a micro-batch id: a batch replayed after a failure finds its
+    committed output and leaves it as it is, so nothing is written twice or deleted.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}"):
+        return path
+    df.write.mode("append").parquet(path)
+    return path
+
+
 def append_to_table(df: DataFrame, path: str) -> str:
     """Append rows to the newest version (a new first version if the table has none)."""
     spark = df.sparkSession

@@ -6,8 +6,8 @@ through a replay-safe sink, so a stop and restart (or a lost executor) neither l
 repeats output:
 
 * appends use Spark's file sink, whose commit log makes each batch visible exactly once;
-* ``foreachBatch`` sinks write each micro-batch into a folder named by its batch id with
-  overwrite, so a batch replayed after a failure rewrites the same files.
+* ``foreachBatch`` sinks write each micro-batch once into a folder named by its batch id;
+  a batch replayed after a failure finds its committed folder and writes nothing again.
 
 Queries run with ``trigger(availableNow=True)``: each start processes whatever arrived
 since the last one and stops, which suits scheduled runs; pass another trigger to run
@@ -25,7 +25,7 @@ from hourwise.operators.joins import broadcast_if_small
 from hourwise.plans import loads, models
 from hourwise.schema import RAW_TABLE_SCHEMA
 from hourwise.sources import feed
-from hourwise.sources.tables import path_exists
+from hourwise.sources.tables import path_exists, write_once
 
 BATCH_PARTITION = "batch_id"
 
@@ -113,12 +113,12 @@ def failed_run_alerts_stream(runs: DataFrame, sink: str, alerts: str, checkpoint
             F.min_by("dag_id", "polled_at").alias("dag_id"), F.min("polled_at").alias("first_failed_at")
         )
         earlier = read_batches(spark, sink, FAILED_SCHEMA).where(F.col(BATCH_PARTITION) < batch_id).select("run_id")
-        firsts.write.mode("overwrite").parquet(batch_folder(sink, batch_id))
+        write_once(firsts, batch_folder(sink, batch_id))
         new = spark.read.parquet(batch_folder(sink, batch_id)).join(earlier, "run_id", "left_anti")
-        new.select(
+        write_once(new.select(
             "run_id", "dag_id", "first_failed_at",
             F.format_string("DAG %s run %s failed", F.col("dag_id"), F.col("run_id")).alias("message"),
-        ).write.mode("overwrite").parquet(batch_folder(alerts, batch_id))
+        ), batch_folder(alerts, batch_id))
 
     _run(failed.writeStream.foreachBatch(handle), checkpoint, trigger)
     return sink
@@ -152,7 +152,7 @@ def stream_freshness_monitor(raw: DataFrame, sink: str, checkpoint: str, trigger
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(sink, batch_id))
+        write_once(batch, batch_folder(sink, batch_id))
 
     _run(agg.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, trigger)
     return sink
@@ -190,7 +190,7 @@ def ingest_new_files_stream(manifest: DataFrame, lines: DataFrame, raw_root: str
     (``plans.loads.validate_files``) runs over the batch's files, records of files with
     no failing check are appended with ``loaded_at = arrived_at`` under the batch's folder
     of ``raw_root``, and one log row per file is written under the same batch id.  A
-    replayed batch overwrites its own folders, so no file loads twice.
+    replayed batch finds its committed folders and writes nothing, so no file loads twice.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -200,7 +200,7 @@ def ingest_new_files_stream(manifest: DataFrame, lines: DataFrame, raw_root: str
         passed = arrivals.join(failing, "file_name", "left_anti").select("file_name", "arrived_at")
         records = feed.parsed_records(mine).join(passed, "file_name", "inner")
         rows = records.select(*loads.RAW_NAMES, F.col("arrived_at").cast("timestamp").alias("loaded_at"), "file_name")
-        rows.drop("file_name").write.mode("overwrite").parquet(batch_folder(raw_root, batch_id))
+        write_once(rows.drop("file_name"), batch_folder(raw_root, batch_id))
         counts = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
         log_rows = (
             arrivals.join(passed.select("file_name", F.lit(True).alias("ok")), "file_name", "left")
@@ -212,7 +212,7 @@ def ingest_new_files_stream(manifest: DataFrame, lines: DataFrame, raw_root: str
             )
             .orderBy("arrived_at", "file_name")
         )
-        log_rows.write.mode("overwrite").parquet(batch_folder(log, batch_id))
+        write_once(log_rows, batch_folder(log, batch_id))
 
     _run(manifest.writeStream.foreachBatch(handle), checkpoint, trigger)
     return log
