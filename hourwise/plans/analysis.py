@@ -92,10 +92,13 @@ def statistical_analysis_report(analysis: DataFrame, fact: DataFrame, out_dir: s
     """Run the whole analysis: write five CSV tables and the JSON findings under ``out_dir``.
 
     The analysis frame is materialized once (checkpointed to the shared folder) because
-    every statistic reads it.  Returns one row per written output with its path and rows.
+    every statistic reads it; ``fact`` is accepted for symmetry with the single jobs.
+    Returns one row per written output with its path and rows.
     """
     frame = materialize(analysis)
-    matched = materialize(weather_matched(fact))
+    # The analysis frame holds exactly the fact rows the weather join keeps, with every
+    # fact column, so the fact-based statistics read the checkpointed frame as well.
+    matched = frame
     outputs = {
         "descriptive_statistics": describe_measures(frame),
         "correlation_matrix": correlation_matrix(frame),

@@ -59,24 +59,81 @@ def rental_checks() -> list[C.Check]:
     return out
 
 
-def _relations(raw: DataFrame) -> tuple[dict[str, DataFrame], dict]:
+# Raw columns under their staging names: staging and fact rows are raw rows one to one.
+RAW_AS_STAGING = {"instant": "record_id", "dteday": "date", "cnt": "total_rentals"}
+ROW_RELATIONS = ("raw", "staging", "fact")
+
+
+def _shared_rows(raw: DataFrame):
+    """One wide frame carrying every raw, staging and fact column, the checks on it, and the
+    map from each original ``(relation, column, test)`` to its column in the wide frame.
+
+    Row-level tests of the three relations then run as one aggregation over one scan, and
+    tests that coincide (``hour`` in staging and in fact, say) are computed once.
+    """
+    stg = models.stage_rentals(raw)
+    fact = models.fact_hourly_rentals(stg)
+    labels = [c for c in fact.columns if c not in stg.columns]
+    wide = models.add_labels(stg).select(*stg.columns, *labels)
+    mapped, seen, mapping = [], {}, []
+    for chk in rental_checks():
+        if chk.relation not in ROW_RELATIONS or chk.test == "unique":
+            continue
+        column = RAW_AS_STAGING.get(chk.column, chk.column) if chk.relation == "raw" else chk.column
+        key = (column, chk.test)
+        if key in seen:
+            assert seen[key] == (chk.values, chk.expression), key
+        else:
+            seen[key] = (chk.values, chk.expression)
+            mapped.append(C.Check("rows", column, chk.test, chk.values, chk.expression))
+        mapping.append((chk.relation, chk.column, chk.test, column))
+    spark = raw.sparkSession
+    # The map has one row per declared test (a fixed, small list), so it is broadcast.
+    mapping_df = F.broadcast(spark.createDataFrame(
+        mapping, "relation string, column_name string, test string, wide_column string"))
+    return wide, mapped, mapping_df
+
+
+def _remap(results: DataFrame, mapping_df: DataFrame) -> DataFrame:
+    return mapping_df.join(
+        results.drop("relation").withColumnRenamed("column_name", "wide_column"), ["wide_column", "test"], "inner"
+    ).drop("wide_column")
+
+
+def _dim_and_unique(raw: DataFrame):
     stg = models.stage_rentals(raw)
-    relations = {"raw": raw, "staging": stg, "dim": models.dim_weather(stg), "fact": models.fact_hourly_rentals(stg)}
+    dim_checks = [c for c in rental_checks() if c.relation == "dim"]
+    unique_checks = [c for c in rental_checks() if c.relation in ROW_RELATIONS and c.test == "unique"]
     record_dups = C.duplicated_values(raw, "instant")
-    shared = {("raw", "instant"): record_dups, ("staging", "record_id"): record_dups, ("fact", "record_id"): record_dups}
-    return relations, shared
+    shared = {(c.relation, c.column): record_dups for c in unique_checks}
+    relations = {"dim": models.dim_weather(stg), "raw": raw, "staging": stg, "fact": models.fact_hourly_rentals(stg)}
+    return relations, dim_checks + unique_checks, shared
+
+
+def _ordered(df: DataFrame) -> DataFrame:
+    order = {(c.relation, c.column, c.test): i for i, c in enumerate(rental_checks())}
+    spark = df.sparkSession
+    positions = F.broadcast(spark.createDataFrame(
+        [(r, c, t, i) for (r, c, t), i in order.items()], "relation string, column_name string, test string, position int"))
+    return df.join(positions, ["relation", "column_name", "test"]).orderBy("position").drop("position")
 
 
 def run_data_tests(raw: DataFrame) -> DataFrame:
     """One row per data test: relation, column, test, failures and whether it passed."""
-    relations, shared = _relations(raw)
-    return C.run_checks(relations, rental_checks(), shared)
+    wide, mapped, mapping_df = _shared_rows(raw)
+    row_level = _remap(C.run_checks({"rows": wide}, mapped), mapping_df)
+    relations, others, shared = _dim_and_unique(raw)
+    rest = C.run_checks(relations, others, shared)
+    return _ordered(row_level.select(*rest.columns).unionByName(rest))
 
 
 def test_failures(raw: DataFrame) -> DataFrame:
     """The offending values and rows of each failing data test."""
-    relations, shared = _relations(raw)
-    return C.check_failures(relations, rental_checks(), shared)
+    wide, mapped, mapping_df = _shared_rows(raw)
+    row_level = _remap(C.check_failures({"rows": wide}, mapped), mapping_df)
+    relations, others, shared = _dim_and_unique(raw)
+    rest = C.check_failures(relations, others, shared)
+    return row_level.select(*rest.columns).unionByName(rest)
 
 
 def store_failures(failures: DataFrame, path: str) -> str:

@@ -85,16 +85,21 @@ def dim_weather(stg: DataFrame) -> DataFrame:
     )
 
 
-def fact_hourly_rentals(stg: DataFrame) -> DataFrame:
-    """Hourly fact: the staging keys and counts plus season, day and time-of-day labels."""
+def add_labels(stg: DataFrame) -> DataFrame:
+    """Staging rows with the season, day and time-of-day labels of the fact added."""
     return stg.select(
-        *FACT_COLUMNS[:13],
+        "*",
         L.season_name(F.col("season_id")).alias("season_name"),
         L.day_name(F.col("day_of_week")).alias("day_name"),
         L.time_of_day(F.col("hour")).alias("time_of_day"),
     )
 
 
+def fact_hourly_rentals(stg: DataFrame) -> DataFrame:
+    """Hourly fact: the staging keys and counts plus season, day and time-of-day labels."""
+    return add_labels(stg).select(*FACT_COLUMNS)
+
+
 def join_weather(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Fact rows with their weather label and means; rows with a NULL code drop out.
 
