@@ -147,3 +147,12 @@ def missing_header_columns(feed_lines: DataFrame) -> DataFrame:
     return header_names(headers).select(
         "file_name", F.explode(F.array_except(required, F.col("names"))).alias("column_name")
     )
+
+
+def read_csv_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Typed records of headed CSV files (plain or gzip), with their defect counts.
+
+    The files' lines are parsed exactly like feed lines: fields by position, null tokens,
+    trimming and quotes, strict types; see :func:`parse_feed_lines`.
+    """
+    return parse_feed_lines(read_dropped_files(spark, paths))

@@ -89,8 +89,7 @@ def test_read_plain_and_gzip_files(spark, workdir):
         f.write("\n".join([HEADER, GOOD, GOOD.replace("1,2011", "2,2011")]) + "\n")
     with gzip.open(workdir + "/drops/b.csv.gz", "wt") as f:
         f.write("\n".join([HEADER, GOOD.replace("1,2011", "9,2011")]) + "\n")
-    lines = feed.read_dropped_files(spark, [workdir + "/drops/a.csv", workdir + "/drops/b.csv.gz"])
-    recs = feed.parse_feed_lines(lines).collect()
+    recs = feed.read_csv_records(spark, [workdir + "/drops/a.csv", workdir + "/drops/b.csv.gz"]).collect()
     assert sorted(r.instant for r in recs) == [1, 2, 9]
     assert all(r.bad_fields == 0 for r in recs)
 
