@@ -246,3 +246,9 @@ def negative_rows(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return df.select(key, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).select(
         key, "e.column_name", "e.value"
     )
+
+
+def missing_columns(df: DataFrame, required: list[str]) -> DataFrame:
+    """``(column_name)`` for every required column the frame lacks (a schema check, no scan)."""
+    missing = [c for c in required if c not in df.columns]
+    return df.sparkSession.createDataFrame([(c,) for c in missing], "column_name string")

@@ -13,8 +13,10 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourwise.functions.temporal import as_timestamp_literal
 from hourwise.session import table_path
 
 VERSION_PREFIX = "v="
@@ -32,6 +34,12 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(version or path)
 
 
+def stamp_loaded_at(df: DataFrame, as_of=None, column: str = "loaded_at") -> DataFrame:
+    """Add the load time: ``as_of`` (UTC) when given, else the query's current time."""
+    stamp = F.current_timestamp() if as_of is None else as_timestamp_literal(as_of)
+    return df.withColumn(column, stamp.cast("timestamp"))
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns in order, cast to its types."""
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -77,3 +77,13 @@ def test_approx_percentiles_within_rank_tolerance(spark, mid_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == getattr(r, name)]
             assert any(abs(rank - target) <= 0.01 * n for rank in ranks), (hour, name)
+
+
+def test_missing_columns_and_stamp(spark):
+    from hourwise.operators.checks import missing_columns
+    from hourwise.sources.tables import stamp_loaded_at
+    df = spark.createDataFrame([(1, "2011-01-01")], "instant long, dteday string")
+    assert [r.column_name for r in missing_columns(df, ["instant", "cnt", "hr"]).collect()] == ["cnt", "hr"]
+    stamped = stamp_loaded_at(df, "2013-01-01 00:00:00").collect()[0]
+    import datetime as dt
+    assert stamped.loaded_at == dt.datetime(2013, 1, 1)
