@@ -226,3 +226,43 @@ def load_log(spark: SparkSession, log: str) -> DataFrame:
 def loaded_rows(spark: SparkSession, raw_root: str) -> DataFrame:
     """Every row the ingest stream appended."""
     return read_batches(spark, raw_root, RAW_TABLE_SCHEMA).drop(BATCH_PARTITION)
+
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def ingest_dropped_files_stream(spark: SparkSession, landing: str, raw_root: str, log: str, checkpoint: str,
+                                max_files: int = 100, trigger: dict | None = None) -> str:
+    """Validate and load CSV files (plain or gzip) as they land in ``landing``.
+
+    The stream carries only the names of newly arrived files (at most ``max_files`` per
+    micro-batch); each batch reads those files with the batch reader, gates them
+    (``plans.loads.validate_files``), appends the records of passing files under its batch
+    folder of ``raw_root`` with ``loaded_at`` = the batch's processing time, and logs one
+    row per file.  Replayed batches find their committed folders and write nothing.
+    """
+    # The binary-file source lists new files; without the content column it reads no bytes.
+    arrivals = (
+        spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+        .option("maxFilesPerTrigger", max_files).load(landing)
+        .select(F.col("path").alias("file_name"), F.col("modificationTime").alias("arrived_at"))
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # One row per file of this micro-batch: bounded by ``max_files``.
+        files = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).collect()
+        if not files:
+            return
+        lines = feed.read_dropped_files(batch.sparkSession, [r.file_name for r in files])
+        failing = {r.file_name for r in loads.validate_files(lines).select("file_name").distinct().collect()}
+        passed = [r.file_name for r in files if r.file_name not in failing]
+        stamp = F.current_timestamp()
+        rows = feed.parsed_records(lines).where(F.col("file_name").isin(passed))
+        write_once(rows.select(*loads.RAW_NAMES, stamp.alias("loaded_at")), batch_folder(raw_root, batch_id))
+        counts = {r.file_name: r.n for r in rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+        log_rows = [(r.file_name, r.arrived_at, r.file_name in passed, int(counts.get(r.file_name, 0)))
+                    for r in sorted(files, key=lambda r: (r.arrived_at, r.file_name))]
+        write_once(batch.sparkSession.createDataFrame(log_rows, LOG_SCHEMA), batch_folder(log, batch_id))
+
+    _run(arrivals.writeStream.foreachBatch(handle), checkpoint, trigger)
+    return log

@@ -112,3 +112,24 @@ def test_ingest_stream_loads_passed_files_once(spark, odd_dir, workdir):
                                   "stream_freshness_monitor", "ingest_new_files_stream"])
 def test_stream_jobs_run(spark, odd_dir, name):
     assert getattr(jobs, name)(spark, odd_dir).count() >= 1
+
+
+def test_landing_folder_ingest_survives_restart(spark, workdir):
+    import gzip
+    header = ",".join(feed.RAW_NAMES)
+    good = "1,2011-01-01,1,0,1,0,0,6,0,1,0.24,0.2879,0.81,0,3,13,16"
+    landing = workdir + "/landing"
+    os.makedirs(landing)
+    with open(landing + "/a.csv", "w") as f:
+        f.write("\n".join([header, good, good.replace("1,2011", "2,2011")]) + "\n")
+    raw_root, log, ck = workdir + "/raw", workdir + "/log", workdir + "/ck"
+    streams.ingest_dropped_files_stream(spark, landing, raw_root, log, ck)
+    with gzip.open(landing + "/b.csv.gz", "wt") as f:
+        f.write("\n".join([header.upper(), good.replace("1,2011", "3,2011")]) + "\n")
+    with open(landing + "/c.csv", "w") as f:
+        f.write("\n".join([header, good.replace("1,2011", "4,2011")]) + "\n")
+    streams.ingest_dropped_files_stream(spark, landing, raw_root, log, ck)
+    streams.ingest_dropped_files_stream(spark, landing, raw_root, log, ck)
+    got = {os.path.basename(r.file_name): (r.passed, r.records_loaded) for r in streams.load_log(spark, log).collect()}
+    assert got == {"a.csv": (True, 2), "b.csv.gz": (False, 0), "c.csv": (True, 1)}
+    assert sorted(r.instant for r in streams.loaded_rows(spark, raw_root).collect()) == [1, 2, 4]
