@@ -74,3 +74,13 @@ def upsert_feed_into_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.upsert_records(
         common.raw_table(spark, tables_dir), feed_lines(spark, tables_dir), feed_files(spark, tables_dir)
     )
+
+
+def late_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows loaded per UTC day and how many of them came more than a day late."""
+    return loads.late_loads(common.raw_table(spark, tables_dir))
+
+
+def sender_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, gate failures and record defects per sender of dropped files."""
+    return loads.sender_feed_quality(feed_files(spark, tables_dir), feed_lines(spark, tables_dir))

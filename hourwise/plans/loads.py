@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.functions import parsing as P
-from hourwise.functions.temporal import as_timestamp_literal
+from hourwise.functions.temporal import as_timestamp_literal, utc_date
 from hourwise.operators.joins import broadcast_if_small, materialize
 from hourwise.operators.monitoring import latest_per_key
 from hourwise.schema import RAW_FIELDS, RAW_RANGES, RAW_TABLE_SCHEMA
@@ -431,3 +431,68 @@ select {_RAW_LIST}, loaded_at from rental_hours where instant not in (select ins
 union all
 select {_RAW_LIST}, arrived_at as loaded_at from latest
 """
+
+
+# ------------------------------------------------------------------ feed and load audits
+
+
+def late_loads(raw: DataFrame, max_days: int = 1) -> DataFrame:
+    """Per UTC load day: rows loaded, and rows loaded more than ``max_days`` days after the
+    day they observe (late rows), with the largest delay in days."""
+    day = utc_date(F.col("loaded_at"))
+    delay = F.datediff(day, F.col("dteday"))
+    return (
+        raw.select(day.alias("load_day"), delay.alias("delay_days"))
+        .groupBy("load_day")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("delay_days") > max_days).alias("late_rows"),
+            F.max("delay_days").alias("max_delay_days"),
+        )
+        .orderBy(F.asc_nulls_last("load_day"))
+    )
+
+
+def sender_feed_quality(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
+    """Per sender: files received, files failing the gate, records, records with a bad
+    field or a wrong field count, and bad fields."""
+    failing = validate_files(feed_lines).select("file_name").distinct().withColumn("fails", F.lit(True))
+    per_file = feed.parsed_records(feed_lines).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if((F.col("bad_fields") > 0) | (F.col("field_count") != EXPECTED_FIELDS)).alias("error_records"),
+        F.sum("bad_fields").alias("bad_fields"),
+    )
+    return (
+        feed_files.select("file_name", "sender")
+        .join(failing, "file_name", "left")
+        .join(per_file, "file_name", "left")
+        .groupBy("sender")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.count_if(F.coalesce("fails", F.lit(False))).alias("failing_files"),
+            F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"),
+            F.coalesce(F.sum("error_records"), F.lit(0)).cast("long").alias("error_records"),
+            F.coalesce(F.sum("bad_fields"), F.lit(0)).cast("long").alias("bad_fields"),
+        )
+        .orderBy(F.asc_nulls_last("sender"))
+    )
+
+
+LATE_LOADS_SQL = """
+select cast(loaded_at at time zone 'UTC' as date) as load_day, count(*) as rows,
+       count(*) filter (where datediff('day', dteday, cast(loaded_at at time zone 'UTC' as date)) > 1) as late_rows,
+       max(datediff('day', dteday, cast(loaded_at at time zone 'UTC' as date))) as max_delay_days
+from rental_hours group by load_day order by load_day nulls last
+"""
+
+SENDER_FEED_QUALITY_SQL = VALIDATE_RAW_FILES_SQL.replace("select file_name, 'missing_columns' as \"check\"", ", gate as (select file_name, 'missing_columns' as \"check\"", 1) + """)
+, per_file as (select file_name, count(*) as records,
+                      count(*) filter (where bad_fields > 0 or field_count <> 17) as error_records,
+                      sum(bad_fields) as bad_fields from recs group by file_name)
+select m.sender, count(*) as files,
+       count(*) filter (where m.file_name in (select file_name from gate)) as failing_files,
+       cast(coalesce(sum(p.records), 0) as bigint) as records,
+       cast(coalesce(sum(p.error_records), 0) as bigint) as error_records,
+       cast(coalesce(sum(p.bad_fields), 0) as bigint) as bad_fields
+from feed_files m left join per_file p using (file_name) group by m.sender order by m.sender nulls last
+"""

@@ -22,6 +22,8 @@ CASES = [
     ("prepare_load_extract", loads.PREPARE_LOAD_EXTRACT_SQL),
     ("dedupe_raw_hours", loads.DEDUPE_RAW_HOURS_SQL),
     ("upsert_feed_into_raw", loads.UPSERT_FEED_INTO_RAW_SQL),
+    ("late_loads", loads.LATE_LOADS_SQL),
+    ("sender_feed_quality", loads.SENDER_FEED_QUALITY_SQL),
 ]
 
 
