@@ -4,7 +4,7 @@ Every test and fit reduces the data to a handful of moments in one distributed
 aggregation (counts, means, variances, covariances, exact percentiles); the closed-form
 finish then runs on that one-row result inside the same plan.  P-values use the
 regularized incomplete beta function of Apache Commons Math, which ships with Spark,
-through ``try_reflect``; no row ever reaches the driver.
+through ``try_reflect``; no row ever reaches the Spark driver.
 
 Undefined results (empty groups, zero variance, a singular design) are NULL, never an
 error or NaN.

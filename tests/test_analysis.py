@@ -4,7 +4,7 @@ import pytest
 from hourwise.jobs import analysis as jobs
 from hourwise.operators import stats
 from hourwise.plans import analysis
-from tests.oracle import assert_same, duck_rows
+from tests.duckdb_compare import assert_same, duck_rows
 
 CASES = [
     ("describe_measures", analysis.DESCRIBE_MEASURES_SQL, None),

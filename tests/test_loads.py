@@ -8,7 +8,7 @@ from hourwise.jobs import loads as jobs
 from hourwise.plans import loads
 from hourwise.sources import feed
 from hourwise.sources.tables import read_path
-from tests.oracle import assert_same
+from tests.duckdb_compare import assert_same
 
 CASES = [
     ("parse_feed_lines", loads.PARSE_FEED_LINES_SQL),

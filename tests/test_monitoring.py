@@ -4,7 +4,7 @@ import pytest
 
 from hourwise.jobs import monitoring as jobs
 from hourwise.operators import monitoring
-from tests.oracle import assert_same
+from tests.duckdb_compare import assert_same
 
 CASES = [
     ("latest_run_states", jobs.LATEST_RUN_STATES_SQL),
@@ -26,6 +26,7 @@ def test_monitor_matches_sql(spark, name, sql, where, odd_dir, mid_dir):
 
 
 def test_threshold_is_strict(spark):
+    # Made-up host readings for the test.
     samples = spark.createDataFrame(
         [(dt.datetime(2012, 12, 1), "h", "cpu_usage", 80.0, dt.datetime(2012, 12, 1)),
          (dt.datetime(2012, 12, 1), "h", "cpu_usage", 80.1, dt.datetime(2012, 12, 1)),

@@ -4,7 +4,7 @@ import pytest
 
 from hourwise.jobs import quality as jobs
 from hourwise.plans import quality_checks as qc
-from tests.oracle import assert_same
+from tests.duckdb_compare import assert_same
 
 CASES = [
     ("completeness", qc.COMPLETENESS_SQL),
@@ -34,6 +34,7 @@ def _joined(spark, rows):
 
 
 def _row(i, day, casual=1, registered=2, cnt=3, hum=0.5):
+    # A made-up raw hour for the test.
     return (i, day, 1, 0, 1, 5, 0, 1, 1, 1, 0.2, 0.2, hum, 0.1, casual, registered, cnt, None)
 
 

@@ -2,7 +2,7 @@ import pytest
 
 from hourwise.jobs import reports as jobs
 from hourwise.plans import models, reports
-from tests.oracle import assert_same
+from tests.duckdb_compare import assert_same
 
 CASES = [
     ("stage_rentals", models.STAGE_RENTALS_SQL, False),

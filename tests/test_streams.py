@@ -12,7 +12,7 @@ from hourwise.plans import loads
 from hourwise.sources import feed
 from hourwise.schema import FEED_FILES_SCHEMA, JOB_RUNS_SCHEMA, RAW_TABLE_SCHEMA, RESOURCE_SAMPLES_SCHEMA
 from hourwise.streaming import jobs as streams
-from tests.oracle import normalized
+from tests.duckdb_compare import normalized
 
 
 def _rows(df):
@@ -115,6 +115,7 @@ def test_stream_jobs_run(spark, odd_dir, name):
 
 
 def test_landing_folder_ingest_survives_restart(spark, workdir):
+    # Made-up CSV drops for the test, one with an upper-case header that must fail the gate.
     import gzip
     header = ",".join(feed.RAW_NAMES)
     good = "1,2011-01-01,1,0,1,0,0,6,0,1,0.24,0.2879,0.81,0,3,13,16"

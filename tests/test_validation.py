@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from hourwise.jobs import validation as jobs
 from hourwise.plans import data_tests
-from tests.oracle import assert_same, duck_rows
+from tests.duckdb_compare import assert_same, duck_rows
 
 CASES = [
     ("run_data_tests", data_tests.RUN_DATA_TESTS_SQL),
