@@ -185,7 +185,7 @@ def hour_weekday_pivot(fact: DataFrame) -> DataFrame:
 
 def hourly_trends(fact: DataFrame) -> DataFrame:
     """Every fact hour with its labels and counts, in time order."""
-    return fact.orderBy("date", "hour", "record_id").select(
+    return fact.orderBy(F.asc_nulls_last("date"), F.asc_nulls_last("hour"), F.asc_nulls_last("record_id")).select(
         "date", "hour", "day_name", "season_name", "weather_id", "time_of_day",
         "total_rentals", "casual_users", "registered_users",
     )
@@ -295,7 +295,7 @@ from jw group by weather_id, weather_desc, avg_temp_celsius, avg_humidity_percen
 
 WEATHER_RANKING_SQL = MODELS_SQL + """
 select weather_desc, count(*) as hours, avg(total_rentals) as avg_rentals
-from jw group by weather_id, weather_desc order by avg_rentals desc nulls last
+from jw group by weather_id, weather_desc order by avg_rentals desc nulls last, weather_id
 """
 
 WEATHER_STATS_SQL = MODELS_SQL + """
@@ -312,12 +312,12 @@ from fct group by all order by year nulls last, month nulls last, season_name
 SEASON_SUMMARY_SQL = MODELS_SQL + """
 select season_name, count(*) as total_hours, avg(total_rentals) as avg_rentals,
        cast(sum(total_rentals) as bigint) as total_rentals
-from fct group by season_name order by avg_rentals desc nulls last
+from fct group by season_name order by avg_rentals desc nulls last, season_name
 """
 
 SEASON_HOUR_PROFILE_SQL = MODELS_SQL + """
 select season_name, hour, avg(total_rentals) as avg_rentals
-from fct group by season_name, hour order by season_name, avg_rentals desc nulls last
+from fct group by season_name, hour order by season_name, avg_rentals desc nulls last, hour nulls last
 """
 
 HOURLY_PROFILE_SQL = MODELS_SQL + """
@@ -362,7 +362,7 @@ group by hour order by hour
 
 HOURLY_TRENDS_SQL = MODELS_SQL + """
 select date, hour, day_name, season_name, weather_id, time_of_day, total_rentals, casual_users, registered_users
-from fct order by date, hour
+from fct order by date nulls last, hour nulls last, record_id nulls last
 """
 
 USER_BEHAVIOR_SQL = MODELS_SQL + """
@@ -375,7 +375,7 @@ TEMPERATURE_POINTS_SQL = MODELS_SQL + "select avg_temp_celsius, total_rentals, s
 
 BUSIEST_HOURS_SQL = MODELS_SQL + """
 select date, hour, season_name, time_of_day, total_rentals
-from fct order by total_rentals desc nulls last, record_id limit 10
+from fct order by total_rentals desc nulls last, record_id nulls last limit 10
 """
 
 PEAK_HOURS_SQL = MODELS_SQL + """
