@@ -136,7 +136,9 @@ def prepare_extract(feed_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     holds one line per record with a parsed date: the 17 fields as received, the date
     printed ``yyyy-MM-dd``.
     """
-    rec = feed.typed_records(feed.record_fields(feed.split_feed(feed_lines)[1]), date_parser=P.parse_any_date)
+    rec = feed.observe_parse(
+        feed.typed_records(feed.record_fields(feed.split_feed(feed_lines)[1]), date_parser=P.parse_any_date)
+    )
     summary = rec.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("dteday").alias("earliest_date"),
@@ -166,7 +168,7 @@ def validate_files(feed_lines: DataFrame) -> DataFrame:
         .select("file_name", F.lit("missing_columns").alias("check"), F.lit(None).cast("string").alias("column_name"),
                 F.col("n").cast("long").alias("failures"))
     )
-    rec = feed.typed_records(feed.record_fields(body))
+    rec = feed.observe_parse(feed.typed_records(feed.record_fields(body)))
     range_checks = {"season": "season_range", "hr": "hour_range", "weathersit": "weather_range"}
     aggs = [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in RAW_NAMES]
     aggs += [

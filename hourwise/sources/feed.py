@@ -11,6 +11,8 @@ and dry-run loads are filters over one parsed frame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,10 +119,25 @@ def typed_records(fields: DataFrame, date_parser=P.parse_iso_date) -> DataFrame:
     return fields.select("*", *typed, bad.alias("bad_fields"))
 
 
+def observe_parse(records: DataFrame) -> DataFrame:
+    """Attach parse metrics (records, bad fields, wrong field counts) to ``records``.
+
+    Besides reporting the counts to query listeners, the observation is a boundary that
+    Catalyst does not push filters across: a later ``bad_fields = 0`` filter then reads the
+    parsed columns instead of re-evaluating the whole parse below the projection.
+    """
+    return records.observe(
+        f"feed_parse_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("records"),
+        F.sum("bad_fields").alias("bad_fields"),
+        F.count_if(F.col("field_count") != len(RAW_FIELDS)).alias("wrong_field_counts"),
+    )
+
+
 def parsed_records(feed_lines: DataFrame, date_parser=P.parse_iso_date) -> DataFrame:
     """All records of the feed, typed, with ``field_count`` and ``bad_fields`` and the texts."""
     _, body = split_feed(feed_lines)
-    return typed_records(record_fields(body), date_parser)
+    return observe_parse(typed_records(record_fields(body), date_parser))
 
 
 PARSED_COLUMNS = ["file_name", "line_no", *RAW_NAMES, "field_count", "bad_fields"]
