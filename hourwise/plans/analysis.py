@@ -115,9 +115,11 @@ def statistical_analysis_report(analysis: DataFrame, fact: DataFrame, out_dir: s
     written.append(("insights", path, "json"))
     spark = analysis.sparkSession
     manifest = spark.createDataFrame(written, "output string, path string, format string")
+    # Row counts come from the files just written, so no statistic is computed twice.
     counts = None
-    for name, df in [*outputs.items(), ("insights", insights)]:
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
+    for name, path, fmt in written:
+        reader = spark.read.option("header", True).csv(path) if fmt == "csv" else spark.read.json(path)
+        part = reader.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return manifest.join(counts, "output")
 
