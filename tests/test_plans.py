@@ -41,3 +41,15 @@ def test_fact_is_not_shuffled_for_weather_join(spark, mid_dir):
     text = plan_text(df)
     # The only exchange is the broadcast of the small dimension.
     assert "Exchange hashpartitioning" not in text
+
+
+def test_filters_on_parsed_columns_stay_above_the_parse(spark, mid_dir):
+    from hourwise.jobs import loads as load_jobs
+    from hourwise.plans import loads
+
+    df = loads.clean_records(load_jobs.feed_lines(spark, mid_dir), load_jobs.feed_files(spark, mid_dir))
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "CollectMetrics feed_parse_" in optimized
+    # The bad-field filter sits above the observation, not folded into the parse below it.
+    above, below = optimized.split("CollectMetrics", 1)
+    assert "bad_fields" in above and "zip_with" not in above
