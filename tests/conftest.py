@@ -5,7 +5,6 @@ import pytest
 
 from hourwise.session import build_session
 
-TABLES = ["rental_hours", "feed_lines", "feed_files", "job_runs", "resource_samples", "resource_limits"]
 
 
 def data_root() -> str:
