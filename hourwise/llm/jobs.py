@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import chat, mixing, quality, simhash, tokens
+from hourwise.llm import chat, decontamination, mixing, quality, simhash, tokens, toxicity
 from hourwise.llm.storage import new_folder
 from hourwise.sources.tables import read_table
 
 # The vocabulary's file in the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+# Documents from this score on count as toxic.
+TOXIC = 0.3
 
 
 def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +63,23 @@ def token_report(spark: SparkSession, docs: DataFrame) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     manifest = tokens.write_tokens(docs, new_folder(spark, "token-ids"), tokenizer, END_ID)
     return tokens.read_tokens(manifest, tokens.crc32).withColumnRenamed("digest", "ids_crc32")
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the words that lie in benchmark passages and the items they come from."""
+    found = decontamination.benchmark_hits(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    hit = decontamination.covered_words(F.col("spans"))
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its toxicity score; a quarter of the labels is held out."""
+    return scored_documents(spark, read_table(spark, tables_dir, "documents"), tables_dir)
+
+
+def scored_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    return toxicity.score_toxicity(docs, labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")
