@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import chat, decontamination, mixing, quality, simhash, tokens, toxicity
+from hourwise.llm import chat, decontamination, mixing, passages, quality, simhash, substrings, tokens, toxicity
 from hourwise.llm.storage import new_folder
 from hourwise.sources.tables import read_table
 
@@ -83,3 +83,17 @@ def scored_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     labels = read_table(spark, tables_dir, "labels").where(~held_out)
     return toxicity.score_toxicity(docs, labels).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words lie in repeated passages, and a digest of the others."""
+    found = passages.without_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many bytes lie in repeated strings, in how many runs, and a digest of the others."""
+    found = substrings.without_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["first"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
