@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import chat, decontamination, mixing, passages, quality, simhash, substrings, tokens, toxicity
+from hourwise.llm import chat, decontamination, lines, mixing, passages, quality, simhash, substrings, tokens, toxicity
 from hourwise.llm.storage import new_folder
 from hourwise.sources.tables import read_table
 
@@ -97,3 +97,8 @@ def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["first"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_template_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the template lines that recur across them."""
+    return lines.without_templates(read_table(spark, tables_dir, "documents"))

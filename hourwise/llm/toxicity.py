@@ -21,6 +21,7 @@ empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,8 +39,6 @@ SAMPLE_ROWS = 10_000
 MAX_TERMS = 5_000
 NEAREST = 15
 PREFIXES = (4, 5, 6)
-# Likelihood ratio (a chi-square value) from which a term counts as depending on the label.
-DEPENDENT = 35.0
 BLOCK = 64
 
 
@@ -76,9 +75,11 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     rest_toxic, rest = sizes[0] - F.col("toxic"), sizes[1] - F.col("used")
     ratio = 2 * (part(F.col("toxic"), F.col("used") * share) + part(F.col("used") - F.col("toxic"), F.col("used") * (1 - share))
                  + part(rest_toxic, rest * share) + part(rest - rest_toxic, rest * (1 - share)))
-    counted = examples.mapInArrow(run, "term long, toxic long, used long").groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("used").alias("used")).where("used > 2")
-    best = counted.withColumn("ratio", ratio).where(F.col("ratio") >= DEPENDENT).orderBy(F.desc("ratio"), "term").limit(max_terms)
+    counted = stored(examples.mapInArrow(run, "term long, toxic long, used long").groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("used").alias("used")).where("used > 2"), "toxicity-terms")
+    # A ratio that hardly any of so many terms would reach by chance.
+    least = 2 * math.log(max(1, counted.count())) + 4
+    best = counted.withColumn("ratio", ratio).where(F.col("ratio") >= least).orderBy(F.desc("ratio"), "term").limit(max_terms)
     return np.sort(best.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
