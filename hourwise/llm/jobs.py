@@ -22,8 +22,8 @@ def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its size, its source's size and target, and the words that the mix takes."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return mixing.with_copies(docs).select(
-        "doc_id", "mix.size", "mix.source_size", "mix.target",
-        (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+        "doc_id", "_mix.size", "_mix.source_size", "_mix.target",
+        (F.col("_mix.size") * F.col("_mix.copies")).alias("taken"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

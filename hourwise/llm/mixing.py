@@ -64,7 +64,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 
 def with_copies(docs: DataFrame, size: Column | None = None, key: str = "doc_id", seed: int = 42,
                 **targets) -> DataFrame:
-    """``docs`` plus a column ``mix``: ``size``, ``source_size``, ``target`` and ``copies``.
+    """``docs`` plus a column ``_mix``: ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``size`` defaults to the number of words in ``text``.  ``targets`` goes to `source_targets`.
     """
@@ -80,10 +80,10 @@ def with_copies(docs: DataFrame, size: Column | None = None, key: str = "doc_id"
     return joined.select(*docs.columns, F.struct(
         F.col("_mix_size").alias("size"), F.col("_mix_target.source_size").alias("source_size"),
         F.col("_mix_target.target").alias("target"), (F.floor(rate) + extra).cast("int").alias("copies"),
-    ).alias("mix"))
+    ).alias("_mix"))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as the mix takes it."""
     counted = with_copies(docs, **options)
-    return counted.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("mix.copies"))).alias("_copy")).drop("_copy")
+    return counted.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_mix.copies"))).alias("_copy")).drop("_copy")

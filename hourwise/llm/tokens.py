@@ -25,6 +25,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from hourwise.llm.storage import stored
 
 MAGIC = b"TOKENID1"
 BLOCK_IDS = 1 << 16
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 MANIFEST = "path string, first_key long, n_docs long, n_ids long"
 
 _encoders: dict[str, Callable[[list[str]], list[bytes]]] = {}
@@ -93,7 +94,7 @@ def _encoder(path: str) -> Callable[[list[str]], list[bytes]]:
         if len(known) > CACHED_PIECES:
             known.clear()
         rest = [p[1:] for p in parts]
-        new = list({piece for p in rest for piece in p if piece not in known})
+        new = list(set(chain.from_iterable(rest)).difference(known))
         known.update(zip(new, encode([" " + piece for piece in new])))
         return [first + b"".join(map(known.__getitem__, p)) for first, p in zip(firsts, rest)]
 
