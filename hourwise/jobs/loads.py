@@ -17,7 +17,7 @@ from hourwise.sources.tables import conform, read_table
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conform(read_table(spark, tables_dir, "feed_lines"), FEED_LINES_SCHEMA)
+    return feed.spread(conform(read_table(spark, tables_dir, "feed_lines"), FEED_LINES_SCHEMA))
 
 
 def feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from hourwise.plans import models, reports
 def stage_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging view of the raw table."""
     stg = common.staging(spark, tables_dir)
-    stg.createOrReplaceTempView("stg_bikeshare")
+    stg.createOrReplaceTempView("stage_rentals")
     return stg
 
 

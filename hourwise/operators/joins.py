@@ -1,35 +1,36 @@
-"""Join helpers that broadcast only behind a size check."""
+"""Joins with lookup tables whose size the planner should know."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.session import checkpoint_root
+from hourwise.session import scratch_path
 
-# Largest lookup side, in rows, that is copied to every executor.
-DEFAULT_BROADCAST_ROWS = 20_000
+# Shares into which the lines of one file are split for a join by file.
+FILE_SHARES = 8
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+    """Compute ``df`` once, write it to the shared scratch folder, and return the written table.
 
-    The rows are written to the shared checkpoint folder (``spark.checkpoint.dir``), so a
-    lost executor does not force a rescan of the source.
+    This cuts the lineage, so a lost executor forces no rescan of the source.  It also tells the
+    planner the table's size in bytes: a join broadcasts it if it is below
+    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "tables")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """A lookup side marked for broadcast when it has at most ``max_rows`` rows.
+def join_files(rows: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``rows`` (with ``file_name`` and ``line_no``) with ``files``, one row per ``file_name``.
 
-    At most ``max_rows + 1`` rows are fetched to check the size; a side within the bound
-    is rebuilt from those rows as a local relation (no lineage left to recompute) and
-    broadcast.  A larger side is returned as it is, so the join falls back to a shuffle
-    join, which adaptive execution may still split for skew.
+    The lines of a file are dealt to `FILE_SHARES` shares, so a file that holds much of the input
+    doesn't meet in one task even where ``files`` is too large to broadcast.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    shares = F.explode(F.array(*map(F.lit, range(FILE_SHARES))))
+    dealt = materialize(files.withColumn("_share", shares))
+    share = F.pmod(F.xxhash64("line_no"), F.lit(FILE_SHARES)).cast("int")
+    return rows.withColumn("_share", share).join(dealt, ["file_name", "_share"], how).drop("_share")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.functions.temporal import as_timestamp_literal, format_utc, hours_since
-from hourwise.operators.joins import broadcast_if_small
+from hourwise.operators.joins import materialize
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -60,7 +60,7 @@ def threshold_breaches(samples: DataFrame, limits: DataFrame) -> DataFrame:
 
     The limits table is broadcast after its row count is checked.
     """
-    lookup = broadcast_if_small(limits.select("resource", "threshold"))
+    lookup = materialize(limits.select("resource", "threshold"))
     return samples.join(lookup, "resource", "inner").where(F.col("usage") > F.col("threshold")).select(
         *samples.columns, "threshold"
     )

@@ -184,6 +184,8 @@ def _det(m: list[list[Column]]) -> Column:
 
 
 SINGULAR_TOLERANCE = 1e-12
+# A feature of which no more than this share of its variance is left depends on the earlier ones.
+DEPENDENT_TOLERANCE = 1e-9
 
 
 def ols(df: DataFrame, label: str, features: list[str], names: list[str] | None = None) -> DataFrame:
@@ -193,8 +195,9 @@ def ols(df: DataFrame, label: str, features: list[str], names: list[str] | None
     means, variances and covariances (merged stably across tasks); the normal equations
     on the centred data are solved by Cramer's rule.  When the centred feature matrix is
     singular -- its correlation determinant is below ``SINGULAR_TOLERANCE`` -- the
-    solution is not unique and every coefficient is NULL.  R² = b'Sxy / Syy (equal to
-    1 - SSE/SST), NULL when the label is constant.
+    solution is not unique and every coefficient is NULL.  The fitted values are unique all the
+    same, and so is R² = 1 - SSE/SST: features that depend on earlier ones add nothing to it.
+    R² is NULL only when the label is constant.
     """
     names = names or [f"coef_{f}" for f in features]
     p = len(features)
@@ -222,12 +225,24 @@ def ols(df: DataFrame, label: str, features: list[str], names: list[str] | None
         coefs.append(F.when(unique, _det(replaced) / det))
     m = m.select("*", *[c.alias(f"b{i}") for i, c in enumerate(coefs)])
     intercept = F.col("my")
-    explained = None
+    explained = F.lit(0.0)
     for i in range(p):
         intercept = intercept - F.col(f"b{i}") * F.col(f"mx{i}")
-        term = F.col(f"b{i}") * F.col(f"sxy{i}")
-        explained = term if explained is None else explained + term
-    r2 = F.when(F.col("syy") > 0, F.try_divide(explained, F.col("syy")))
+        # What feature i adds once the earlier ones are taken out of it: r{k}_{i} is the covariance
+        # of feature i with what is left of feature k, and w{i} one over the variance left of i.
+        for k in range(i):
+            left = s(k, i)
+            for j in range(k):
+                left = left - F.col(f"r{j}_{k}") * F.col(f"r{j}_{i}") * F.col(f"w{j}")
+            m = m.withColumn(f"r{k}_{i}", left)
+        variance, with_label = s(i, i), F.col(f"sxy{i}")
+        for j in range(i):
+            variance = variance - F.col(f"r{j}_{i}") ** 2 * F.col(f"w{j}")
+            with_label = with_label - F.col(f"r{j}_{i}") * F.col(f"c{j}") * F.col(f"w{j}")
+        new = variance > s(i, i) * DEPENDENT_TOLERANCE
+        m = m.withColumns({f"w{i}": F.when(new, F.try_divide(F.lit(1.0), variance)).otherwise(0.0), f"c{i}": with_label})
+        explained = explained + F.col(f"c{i}") ** 2 * F.col(f"w{i}")
+    r2 = F.when(F.col("syy") > 0, F.least(explained / F.when(F.col("syy") > 0, F.col("syy")), F.lit(1.0)))
     return m.select(
         F.when(unique, intercept).alias("intercept"),
         *[F.col(f"b{i}").alias(name) for i, name in enumerate(names)],

@@ -9,6 +9,8 @@ table that this run writes to; earlier history is never rewritten.
 
 from __future__ import annotations
 
+import uuid
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +18,12 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.temporal import as_timestamp_literal
 from hourwise.operators import checks
-from hourwise.operators.joins import broadcast_if_small, materialize
+from hourwise.operators.joins import join_files, materialize
 from hourwise.plans import data_tests, loads, models, reports
 from hourwise.schema import RAW_TABLE_SCHEMA
 from hourwise.sources import feed
 from hourwise.sources.sinks import export_csv
-from hourwise.sources.tables import append_to_table, ensure_table, overwrite_table, path_exists, read_path
+from hourwise.sources.tables import overwrite_table, path_exists
 
 REPORT_SCHEMA = "step string, status string, rows bigint, detail string"
 
@@ -84,6 +86,19 @@ def _step(spark: SparkSession, step: str, status: str, rows, detail: str) -> Dat
     return spark.createDataFrame([(step, status, rows, detail)], REPORT_SCHEMA)
 
 
+def run_folder(warehouse: Warehouse, run_id: str) -> str:
+    return f"{warehouse.loads}/run_id={run_id}"
+
+
+def loaded_rows(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Rows that all logged runs have loaded."""
+    logged = path_exists(spark, warehouse.log)
+    run_ids = [r.run_id for r in spark.read.parquet(warehouse.log).select("run_id").distinct().collect()] if logged else []
+    if not run_ids:
+        return spark.createDataFrame([], RAW_TABLE_SCHEMA)
+    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(*[run_folder(warehouse, i) for i in run_ids])
+
+
 def daily_elt(
     history: DataFrame,
     feed_lines: DataFrame,
@@ -99,14 +114,14 @@ def daily_elt(
     """
     spark = history.sparkSession
     stamp = as_timestamp_literal(as_of)
-    ensure_table(spark, warehouse.loads, RAW_TABLE_SCHEMA)
+    run_id = uuid.uuid4().hex
 
     # New files: manifest entries not yet in the load log.
     manifest = feed_files.select("file_name", "arrived_at")
     if path_exists(spark, warehouse.log):
         manifest = manifest.join(spark.read.parquet(warehouse.log).select("file_name"), "file_name", "left_anti")
     new_files = materialize(manifest)
-    lines = feed_lines.join(broadcast_if_small(new_files.select("file_name")), "file_name", "left_semi")
+    lines = join_files(feed_lines, new_files.select("file_name"), "left_semi")
 
     # Validate: the gate before loading.
     failing = materialize(loads.validate_files(lines))
@@ -114,23 +129,25 @@ def daily_elt(
     passed = new_files.join(rejected, "file_name", "left_anti")
 
     # Load: records of passed files, stamped with the run time.
-    records = feed.parsed_records(lines).join(broadcast_if_small(passed.select("file_name")), "file_name", "left_semi")
+    records = join_files(feed.parsed_records(lines), passed.select("file_name"), "left_semi")
     appended = materialize(records.select(*loads.RAW_NAMES, stamp.cast("timestamp").alias("loaded_at")))
     appended_rows = appended.count()
-    append_to_table(appended, warehouse.loads)
+    # The log names the run that loaded a file, and only logged runs count as loaded.  So rows of a
+    # run that failed before its log was written are never read, and its files load again.
+    appended.write.parquet(run_folder(warehouse, run_id))
     log_rows = new_files.join(passed.select("file_name", F.lit(True).alias("passed")), "file_name", "left").select(
         "file_name", "arrived_at", F.coalesce("passed", F.lit(False)).alias("passed"),
-        stamp.cast("timestamp").alias("run_at"),
+        stamp.cast("timestamp").alias("run_at"), F.lit(run_id).alias("run_id"),
     )
-    log_rows.write.mode("append").parquet(warehouse.log)
+    log_rows.coalesce(1).write.mode("append").parquet(warehouse.log)
 
     # Verify the load.
-    raw = history.select(*RAW_TABLE_SCHEMA.fieldNames()).unionByName(read_path(spark, warehouse.loads))
+    raw = history.select(*RAW_TABLE_SCHEMA.fieldNames()).unionByName(loaded_rows(spark, warehouse))
     summary = reports.verify_load_summary(raw).collect()[0]
 
     # Transform: staging view, dimension and fact tables.
     stg = models.stage_rentals(raw)
-    stg.createOrReplaceTempView("stg_bikeshare")
+    stg.createOrReplaceTempView("stage_rentals")
     overwrite_table(models.dim_weather(stg), warehouse.dim)
     overwrite_table(models.fact_hourly_rentals(stg), warehouse.fact)
 

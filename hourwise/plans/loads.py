@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hourwise.functions import parsing as P
 from hourwise.functions.temporal import as_timestamp_literal, utc_date
-from hourwise.operators.joins import broadcast_if_small, materialize
+from hourwise.operators.joins import join_files, materialize
 from hourwise.operators.monitoring import latest_per_key
 from hourwise.schema import RAW_FIELDS, RAW_RANGES, RAW_TABLE_SCHEMA
 from hourwise.sources import feed
@@ -101,13 +101,13 @@ def load_strict(feed_lines: DataFrame, raw_path: str, as_of, errors_path: str |
     """
     status, rec = strict_file_status(feed_lines)
     status = materialize(status)
-    clean = broadcast_if_small(status.where("loaded").select("file_name"))
-    rows = _raw_rows(rec.join(clean, "file_name", "left_semi"), as_of_column(as_of))
+    clean = status.where("loaded").select("file_name")
+    rows = _raw_rows(join_files(rec, clean, "left_semi"), as_of_column(as_of))
     ensure_table(feed_lines.sparkSession, raw_path, RAW_TABLE_SCHEMA)
     append_to_table(rows, raw_path)
     if errors_path:
-        rejected = broadcast_if_small(status.where(~F.col("loaded")).select("file_name"))
-        load_error_report(feed_lines).join(rejected, "file_name", "left_semi").write.mode("append").parquet(errors_path)
+        rejected = status.where(~F.col("loaded")).select("file_name")
+        join_files(load_error_report(feed_lines), rejected, "left_semi").write.mode("append").parquet(errors_path)
     return status
 
 
@@ -205,13 +205,10 @@ def manifest_reconciliation(feed_files: DataFrame, feed_lines: DataFrame) -> Dat
 # --------------------------------------------------------------------- schema inference
 
 
-INFERENCE_ORDER = [("int", P.INTEGER_PATTERN), ("double", P.DOUBLE_PATTERN), ("date", P.ISO_DATE_PATTERN)]
-
-
 def inferred_types(feed_lines: DataFrame) -> DataFrame:
     """``(column_name, inferred_type, non_null)`` per raw column, from the field texts.
 
-    A column is ``bigint`` when every non-NULL text is an integer (``int`` if all fit),
+    A column is ``int`` or ``bigint`` when every non-NULL text is an integer that fits,
     else ``double`` when all are decimal numbers, else ``date`` when all are ISO dates,
     else ``string``.  Null tokens are ignored.  One aggregation over the records.
     """
@@ -221,7 +218,7 @@ def inferred_types(feed_lines: DataFrame) -> DataFrame:
         t = feed.text_at(i)
         aggs += [
             F.count(t).alias(f"n{i}"),
-            F.count_if(t.rlike(P.INTEGER_PATTERN)).alias(f"int{i}"),
+            F.count_if(P.parse_integer(t, "bigint").isNotNull()).alias(f"int{i}"),
             F.count_if(P.parse_integer(t, "int").isNotNull()).alias(f"fits{i}"),
             F.count_if(t.rlike(P.DOUBLE_PATTERN)).alias(f"double{i}"),
             F.count_if(P.parse_iso_date(t).isNotNull()).alias(f"date{i}"),
@@ -263,11 +260,6 @@ def read_with_inferred_types(feed_lines: DataFrame) -> DataFrame:
     return fields.select("file_name", "line_no", *cols)
 
 
-def read_csv_inferred(spark, paths) -> DataFrame:
-    """Headed CSV files read with Spark's own type inference."""
-    return spark.read.csv(paths, header=True, inferSchema=True)
-
-
 # ----------------------------------------------------------------- keeping raw current
 
 
@@ -286,8 +278,7 @@ def clean_records(feed_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
     rec = feed.parsed_records(feed_lines).where(
         (F.col("bad_fields") == 0) & (F.col("field_count") == EXPECTED_FIELDS) & F.col("instant").isNotNull()
     )
-    arrivals = broadcast_if_small(feed_files.select("file_name", "arrived_at"))
-    return rec.join(arrivals, "file_name", "inner")
+    return join_files(rec, feed_files.select("file_name", "arrived_at"))
 
 
 def upsert_records(raw: DataFrame, feed_lines: DataFrame, feed_files: DataFrame) -> DataFrame:

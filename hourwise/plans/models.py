@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hourwise.functions import labels as L
 from hourwise.functions import numeric as N
-from hourwise.operators.joins import broadcast_if_small
+from hourwise.operators.joins import materialize
 
 STAGING_COLUMNS = [
     "record_id", "date", "season_id", "year", "month", "hour", "is_holiday", "day_of_week",
@@ -106,7 +106,7 @@ def join_weather(fact: DataFrame, dim: DataFrame) -> DataFrame:
     The dimension has one row per weather code.  It is broadcast after its row count is
     checked, so the fact is never shuffled on the heavily skewed weather code.
     """
-    lookup = broadcast_if_small(dim.select("weather_id", *JOINED_DIM_COLUMNS))
+    lookup = materialize(dim.select("weather_id", *JOINED_DIM_COLUMNS))
     return fact.join(lookup, "weather_id", "inner").select(*JOINED_COLUMNS)
 
 

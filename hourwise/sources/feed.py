@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.functions import parsing as P
-from hourwise.operators.joins import broadcast_if_small
+from hourwise.operators.joins import materialize
 from hourwise.schema import RAW_FIELDS
 
 RAW_NAMES = [name for name, _ in RAW_FIELDS]
 BYTE_ORDER_MARK = "﻿"
 
-# Rows of one input partition must stay below this count for read_dropped_files' line
-# numbers to keep their order (about 16 million lines per partition).
-_ROW_BITS = 24
+# Line numbers hold the start of a file split in units of 64 KiB, above the line's position in its
+# partition.  They keep their order for files up to 64 TiB and 8 billion lines to a partition.
+_SPLIT_UNIT_BITS, _ROW_BITS = 16, 33
 
 
 def read_dropped_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -41,10 +41,10 @@ def read_dropped_files(spark: SparkSession, paths: list[str] | str) -> DataFrame
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_id"),
     )
-    position = F.col("line_id").bitwiseAND(F.lit((1 << 33) - 1))
+    position = F.col("line_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     return lines.select(
         "line_id", "file_name",
-        (F.shiftleft(F.col("block_start"), _ROW_BITS) + position + 1).alias("line_no"),
+        (F.shiftleft(F.shiftright(F.col("block_start"), _SPLIT_UNIT_BITS), _ROW_BITS) + position + 1).alias("line_no"),
         "line",
     )
 
@@ -54,12 +54,18 @@ def header_positions(feed_lines: DataFrame) -> DataFrame:
     return feed_lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"))
 
 
+def header_lines(feed_lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` of every file's header: one partial row per file and task."""
+    return feed_lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line")).alias("header")).select("file_name", "header.*")
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
+    """Spread a stored table that is read in fewer partitions than the cluster has cores.
 
     Parsing costs CPU per line; an input read as one or two splits (a small table stored
     as a single row group, say) would otherwise parse on one core.  Inputs that already
-    have enough partitions are returned untouched, so large feeds are not reshuffled.
+    have enough partitions are returned untouched, so large feeds are not reshuffled.  Meant for
+    plain scans: counting the partitions of a plan with joins would run their shuffles.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
@@ -68,15 +74,12 @@ def spread(df: DataFrame) -> DataFrame:
 def split_feed(feed_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Header lines and record lines of every file.
 
-    The per-file header positions are one row per file; they are broadcast after a size
-    check, so the lines are never shuffled by file (one backfill file may hold a large
-    share of them).
+    A header is taken out by its file and line number.  That pair is unique, so no task gathers a
+    file, although one backfill file may hold a large share of the lines.
     """
-    headers = broadcast_if_small(header_positions(feed_lines))
-    tagged = spread(feed_lines).join(headers, "file_name", "inner")
-    header_lines = tagged.where(F.col("line_no") == F.col("header_no")).select("file_name", "line_no", "line")
-    body = tagged.where(F.col("line_no") > F.col("header_no")).select("line_id", "file_name", "line_no", "line")
-    return header_lines, body
+    headers = header_positions(feed_lines).select("file_name", F.col("header_no").alias("line_no"))
+    body = feed_lines.join(materialize(headers), ["file_name", "line_no"], "left_anti")
+    return header_lines(feed_lines), body.select("line_id", "file_name", "line_no", "line")
 
 
 def _without_cr(line):
@@ -148,10 +151,10 @@ def parse_feed_lines(feed_lines: DataFrame) -> DataFrame:
     return parsed_records(feed_lines).select(*PARSED_COLUMNS)
 
 
-def header_names(header_lines: DataFrame) -> DataFrame:
+def header_names(headers: DataFrame) -> DataFrame:
     """``(file_name, names)``: header fields with one leading byte-order mark removed, trimmed."""
     text = F.regexp_replace(_without_cr(F.col("line")), "^" + BYTE_ORDER_MARK, "")
-    return header_lines.select(
+    return headers.select(
         "file_name",
         F.transform(F.split(text, ",", -1), P.trim_blanks).alias("names"),
     )
@@ -159,9 +162,8 @@ def header_names(header_lines: DataFrame) -> DataFrame:
 
 def missing_header_columns(feed_lines: DataFrame) -> DataFrame:
     """One row per file and required raw column its header lacks (case-sensitive)."""
-    headers, _ = split_feed(feed_lines)
     required = F.array(*[F.lit(n) for n in RAW_NAMES])
-    return header_names(headers).select(
+    return header_names(header_lines(feed_lines)).select(
         "file_name", F.explode(F.array_except(required, F.col("names"))).alias("column_name")
     )
 

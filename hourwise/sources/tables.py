@@ -72,6 +72,14 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return f"{path.rstrip('/')}/{max(committed)}"
 
 
+def committed_versions(spark: SparkSession, pattern: str) -> list[str]:
+    """The newest committed version of every table whose folder matches ``pattern``."""
+    fs, hpath, _ = _fs(spark, pattern)
+    found = fs.globStatus(hpath) or []
+    versions = [latest_version(spark, status.getPath().toString()) for status in found]
+    return sorted(v for v in versions if v)
+
+
 def _new_version_name() -> str:
     return f"{VERSION_PREFIX}{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
 
@@ -91,22 +99,22 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
 
 
 def write_once(df: DataFrame, path: str) -> str:
-    """Write ``df`` as Parquet at ``path`` unless a committed write is already there.
+    """Write ``df`` below ``path`` unless a committed write is already there; return its folder.
 
-    Used for outputs keyed by a micro-batch id: a batch replayed after a failure finds its
-    committed output and leaves it as it is, so nothing is written twice or deleted.
+    Used for outputs keyed by a micro-batch id.  Every attempt writes a version of its own, and
+    readers take committed ones only.  A batch replayed after a failure finds its committed output and
+    leaves it as it is; what an attempt left unfinished is never read and never added to.
     """
-    spark = df.sparkSession
-    if path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}"):
-        return path
-    df.write.mode("append").parquet(path)
-    return path
+    return latest_version(df.sparkSession, path) or overwrite_table(df, path)
 
 
 def append_to_table(df: DataFrame, path: str) -> str:
-    """Append rows to the newest version (a new first version if the table has none)."""
+    """Append rows to the table: to its newest version, or to the folder of a plain table.
+
+    A table that doesn't exist yet starts with a first version.
+    """
     spark = df.sparkSession
-    version = latest_version(spark, path)
+    version = latest_version(spark, path) or (path if path_exists(spark, path) else None)
     if version is None:
         return overwrite_table(df, path)
     df.write.mode("append").parquet(version)

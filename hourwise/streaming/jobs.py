@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourwise.functions.temporal import as_timestamp_literal, hours_since
-from hourwise.operators.joins import broadcast_if_small
+from hourwise.operators.joins import join_files, materialize
 from hourwise.plans import loads, models
 from hourwise.schema import RAW_TABLE_SCHEMA
 from hourwise.sources import feed
-from hourwise.sources.tables import path_exists, write_once
+from hourwise.sources.tables import committed_versions, write_once
 
 BATCH_PARTITION = "batch_id"
 
@@ -59,10 +59,10 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     """All committed batch folders of a ``foreachBatch`` sink, with their ``batch_id``
     (empty if none yet)."""
     with_batch = T.StructType([*schema.fields, T.StructField(BATCH_PARTITION, T.LongType())])
-    if not path_exists(spark, root):
+    folders = committed_versions(spark, f"{root.rstrip('/')}/{BATCH_PARTITION}=*")
+    if not folders:
         return spark.createDataFrame([], with_batch)
-    df = spark.read.parquet(root)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in with_batch.fields])
+    return spark.read.schema(with_batch).option("basePath", root).parquet(*folders).select(*with_batch.fieldNames())
 
 
 # --------------------------------------------------------------------- threshold alerts
@@ -78,7 +78,7 @@ def threshold_breaches_stream(samples: DataFrame, limits: DataFrame, sink: str,
     A stream-static join against the broadcast limits keeps no state, so arrival order
     and lateness do not matter; the file sink's commit log gives exactly-once output.
     """
-    lookup = broadcast_if_small(limits.select("resource", "threshold"))
+    lookup = materialize(limits.select("resource", "threshold"))
     breaches = samples.join(lookup, "resource", "inner").where(F.col("usage") > F.col("threshold")).select(
         "sample_ts", "host_name", "resource", "usage", "received_at", "threshold"
     )
@@ -113,8 +113,7 @@ def failed_run_alerts_stream(runs: DataFrame, sink: str, alerts: str, checkpoint
             F.min_by("dag_id", "polled_at").alias("dag_id"), F.min("polled_at").alias("first_failed_at")
         )
         earlier = read_batches(spark, sink, FAILED_SCHEMA).where(F.col(BATCH_PARTITION) < batch_id).select("run_id")
-        write_once(firsts, batch_folder(sink, batch_id))
-        new = spark.read.parquet(batch_folder(sink, batch_id)).join(earlier, "run_id", "left_anti")
+        new = spark.read.parquet(write_once(firsts, batch_folder(sink, batch_id))).join(earlier, "run_id", "left_anti")
         write_once(new.select(
             "run_id", "dag_id", "first_failed_at",
             F.format_string("DAG %s run %s failed", F.col("dag_id"), F.col("run_id")).alias("message"),
@@ -194,11 +193,11 @@ def ingest_new_files_stream(manifest: DataFrame, lines: DataFrame, raw_root: str
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals = broadcast_if_small(batch.select("file_name", "arrived_at").distinct())
-        mine = lines.join(arrivals.select("file_name"), "file_name", "left_semi")
+        arrivals = materialize(batch.select("file_name", "arrived_at").distinct())
+        mine = join_files(lines, arrivals.select("file_name"), "left_semi")
         failing = loads.validate_files(mine).select("file_name").distinct()
         passed = arrivals.join(failing, "file_name", "left_anti").select("file_name", "arrived_at")
-        records = feed.parsed_records(mine).join(passed, "file_name", "inner")
+        records = join_files(feed.parsed_records(mine), passed)
         rows = records.select(*loads.RAW_NAMES, F.col("arrived_at").cast("timestamp").alias("loaded_at"), "file_name")
         write_once(rows.drop("file_name"), batch_folder(raw_root, batch_id))
         counts = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
@@ -245,15 +244,16 @@ def ingest_dropped_files_stream(spark: SparkSession, landing: str, raw_root: str
     arrivals = (
         spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
         .option("maxFilesPerTrigger", max_files).load(landing)
-        .select(F.col("path").alias("file_name"), F.col("modificationTime").alias("arrived_at"))
+        # The batch reader names files by the same column, in which a space is "%20".
+        .select("path", F.col("_metadata.file_path").alias("file_name"), F.col("modificationTime").alias("arrived_at"))
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # One row per file of this micro-batch: bounded by ``max_files``.
-        files = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).collect()
+        files = batch.groupBy("file_name").agg(F.min("path").alias("path"), F.min("arrived_at").alias("arrived_at")).collect()
         if not files:
             return
-        lines = feed.read_dropped_files(batch.sparkSession, [r.file_name for r in files])
+        lines = feed.read_dropped_files(batch.sparkSession, [r.path for r in files])
         failing = {r.file_name for r in loads.validate_files(lines).select("file_name").distinct().collect()}
         passed = [r.file_name for r in files if r.file_name not in failing]
         stamp = F.current_timestamp()
