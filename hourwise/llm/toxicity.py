@@ -9,8 +9,8 @@ use depends on the label, by a likelihood-ratio test over the sample, enter the
 documents use a term is counted over all documents.
 
 Examples are indexed by term in blocks, with the largest weight of each term in each block.  The sum of
-these bounds what any example of a block can reach, so blocks are read from the highest bound down
-until the rest cannot enter the nearest ones.  The result is exact.
+these bounds what any example of a block can reach.  The blocks with the highest bounds are read first,
+and of the others only those that can still hold one of the nearest.  The result is exact.
 
 What the driver gathers and sends to the executors is bounded by ``sample_rows`` and ``max_terms``.
 Defined results for unusual input: a document without any of the terms, such as a null or empty text,
@@ -40,6 +40,7 @@ MAX_TERMS = 5_000
 NEAREST = 15
 PREFIXES = (4, 5, 6)
 BLOCK = 64
+FIRST_BLOCKS = 8
 
 
 def _terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -130,21 +131,36 @@ class BlockMaxIndex:
     def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` examples of highest cosine above 0, and their cosines."""
         bounds = weights @ self.largest[terms]
-        best, found = np.zeros(0), np.zeros(0, int)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == count and bounds[block] < best[-1] - 1e-12:
-                break
-            scores = np.zeros(min(BLOCK, self.size - block * BLOCK))
-            for term, weight in zip(terms, weights):
-                a, b = self.starts[term, block], self.starts[term, block + 1]
-                scores[self.examples[a:b] - block * BLOCK] += weight * self.weights[a:b]
-            if 0 <= leave_out - block * BLOCK < len(scores):
-                scores[leave_out - block * BLOCK] = 0
-            own = np.flatnonzero(scores > 0)
-            best, found = np.r_[best, scores[own]], np.r_[found, own + block * BLOCK]
-            order = np.lexsort((found, -best.round(12)))[:count]
-            best, found = best[order], found[order]
-        return found, best
+        order = np.argsort(-bounds, kind="stable")
+        order = order[bounds[order] > 0]
+        first, rest = order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]
+        scores = self._cosines(terms, weights, first, leave_out)
+        best = _highest(scores, count)
+        if len(best) == count:
+            rest = rest[bounds[rest] >= scores[best[-1]] - 1e-9]
+        if len(rest):
+            scores += self._cosines(terms, weights, rest, leave_out)
+            best = _highest(scores, count)
+        return best, scores[best]
+
+    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray, leave_out: int) -> np.ndarray:
+        """The cosine of each example in ``blocks``; 0 for all others."""
+        starts = self.starts[terms[:, None], blocks].ravel()
+        counts = self.starts[terms[:, None], blocks + 1].ravel() - starts
+        postings = np.arange(counts.sum()) + np.repeat(starts - counts.cumsum() + counts, counts)
+        parts = np.repeat(np.repeat(weights, len(blocks)), counts) * self.weights[postings]
+        scores = np.bincount(self.examples[postings], parts, self.size)
+        if leave_out >= 0:
+            scores[leave_out] = 0
+        return scores
+
+
+def _highest(scores: np.ndarray, count: int) -> np.ndarray:
+    """Places of the ``count`` highest scores above 0, highest first, equal ones in order."""
+    own = np.flatnonzero(scores > 0)
+    if len(own) > count:
+        own = own[scores[own] >= np.partition(scores[own], -count)[-count] - 1e-11]
+    return own[np.lexsort((own, -scores[own].round(12)))[:count]]
 
 
 def _monotone(raw: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,7 +182,7 @@ class Scorer:
     """Nearest-example votes with their calibration."""
 
     index: BlockMaxIndex
-    keys: list
+    keys: pa.Array
     labels: np.ndarray
     rarity: np.ndarray
     without_terms: float
@@ -183,13 +199,29 @@ class Scorer:
         near = 1 / (1.1 - cosines)
         return float(near @ self.labels[found] / near.sum()), found, cosines
 
-    def score(self, terms: np.ndarray, times: np.ndarray) -> tuple[float, list[dict]]:
+    def score(self, terms: np.ndarray, times: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The calibrated score, the nearest examples and their cosines."""
         if not len(terms):
-            return self.without_terms, []
+            return self.without_terms, np.zeros(0, int), np.zeros(0)
         raw, found, cosines = self.votes(terms, times)
         if self.steps is not None and len(found):
             raw = float(self.steps[1][max(0, np.searchsorted(self.steps[0], round(raw, 6), "right") - 1)])
-        return raw, [{"example": self.keys[i], "cosine": float(c)} for i, c in zip(found, cosines)]
+        return raw, found, cosines
+
+
+def _uses(vectors: DataFrame, n_terms: int) -> np.ndarray:
+    """How many of all documents use each term."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(n_terms, np.int64)
+        for batch in batches:
+            uses += np.bincount(batch.column("terms").flatten().to_numpy(), minlength=n_terms)
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], ["term", "uses"])
+
+    found = vectors.select("terms").mapInArrow(run, "term long, uses long").groupBy("term").agg(F.sum("uses").alias("uses")).toArrow()
+    uses = np.ones(n_terms, np.int64)
+    uses[found["term"].to_numpy()] = found["uses"].to_numpy()
+    return uses
 
 
 def _fit(examples: pa.Table, rarity: np.ndarray) -> Scorer:
@@ -198,7 +230,8 @@ def _fit(examples: pa.Table, rarity: np.ndarray) -> Scorer:
     has = np.array([len(r["terms"]) > 0 for r in rows], bool)
     without = float((labels[~has].sum() + 0.5) / ((~has).sum() + 1))
     used = [(np.array(r["terms"]), np.array(r["times"]), r) for r in rows if r["terms"]]
-    scorer = Scorer(None, [r["_key"] for _, _, r in used], labels[has], rarity, without)
+    keys = pa.array([r["_key"] for _, _, r in used], examples.schema.field("_key").type)
+    scorer = Scorer(None, keys, labels[has], rarity, without)
     scorer.index = BlockMaxIndex.build([(t, scorer.unit(t, n)) for t, n, _ in used], len(rarity))
     if used:
         raw = np.array([scorer.votes(t, n, leave_out=i)[0] for i, (t, n, _) in enumerate(used)])
@@ -220,20 +253,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", labe
     texts = docs.select(F.col(key).alias("_key"), "text").join(sample, "_key")
     vocabulary = _telling_terms(texts, max_terms)
     vectors = stored(_vectors(docs, key, vocabulary), "toxicity-vectors")
-    total = vectors.count()
-    uses = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    rarity = np.full(len(vocabulary), np.log1p(total))
-    rarity[uses["term"].to_numpy()] = np.log1p(total / uses["count"].to_numpy())
+    rarity = np.log1p(vectors.count() / _uses(vectors, len(vocabulary)))
     scorer = spark.sparkContext.broadcast(_fit(vectors.join(sample, "_key").toArrow(), rarity))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.float64(), pa.list_(pa.struct([("example", kind), ("cosine", pa.float64())]))]
         for batch in batches:
-            scored = [scorer.value.score(np.array(t, int), np.array(n, float))
-                      for t, n in zip(batch.column("terms").to_pylist(), batch.column("times").to_pylist())]
-            columns = list(zip(*scored)) or [[], []]
-            yield pa.RecordBatch.from_arrays([batch.column("_key"), *map(pa.array, columns, kinds)], ["_key", "score", "evidence"])
+            known, scored = {}, []  # documents that use the same terms score alike
+            for vector in zip(map(tuple, batch.column("terms").to_pylist()), map(tuple, batch.column("times").to_pylist())):
+                if vector not in known:
+                    known[vector] = scorer.value.score(np.array(vector[0], int), np.array(vector[1], float))
+                scored.append(known[vector])
+            scores, found, cosines = zip(*scored) if scored else ([], [], [])
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            nearest = pa.StructArray.from_arrays(
+                [scorer.value.keys.take(pa.array(np.concatenate([np.zeros(0, int), *found]))), pa.array(np.concatenate([np.zeros(0), *cosines]))],
+                ["example", "cosine"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_key"), pa.array(scores, pa.float64()), pa.ListArray.from_arrays(pa.array(ends), nearest)],
+                ["_key", "score", "evidence"])
 
     named = docs.schema[key].dataType.simpleString()
-    kind = pa.string() if named == "string" else pa.int64() if named == "bigint" else pa.int32()
     return vectors.mapInArrow(run, f"_key {named}, score double, evidence array<struct<example:{named},cosine:double>>").withColumnRenamed("_key", key)
