@@ -9,16 +9,16 @@ from hourwise.plans import analysis
 from hourwise.session import scratch_path
 
 
-def describe_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.describe_measures(common.analysis(spark, tables_dir))
+def describe_measures(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return common.exported_csv(analysis.describe_measures(common.analysis(spark, tables_dir)), "describe_measures", out_dir)
 
 
 def key_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.key_statistics(common.fact(spark, tables_dir))
 
 
-def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.correlation_matrix(common.analysis(spark, tables_dir))
+def correlation_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return common.exported_csv(analysis.correlation_matrix(common.analysis(spark, tables_dir)), "correlation_matrix", out_dir)
 
 
 def strong_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,16 +41,17 @@ def hourly_weather_regression(spark: SparkSession, tables_dir: str) -> DataFrame
     return analysis.hourly_weather_regression(common.staging(spark, tables_dir))
 
 
-def iqr_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.iqr_outliers(common.analysis(spark, tables_dir))
+def iqr_outliers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return common.exported_csv(analysis.iqr_outliers(common.analysis(spark, tables_dir)), "iqr_outliers", out_dir)
 
 
 def outlier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.outlier_summary(common.fact(spark, tables_dir))
 
 
-def analysis_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.analysis_insights(common.analysis(spark, tables_dir), common.fact(spark, tables_dir))
+def analysis_insights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    found = analysis.analysis_insights(common.analysis(spark, tables_dir), common.fact(spark, tables_dir))
+    return common.exported_json(found, "analysis_insights", out_dir)
 
 
 def statistical_analysis_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

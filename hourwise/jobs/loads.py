@@ -1,8 +1,7 @@
 """File loads and raw-table maintenance as named jobs.
 
-These jobs read the feed tables and return what a load would produce, leaving every
-table untouched; the writing forms (``plans.loads.load_skip_bad_rows``, ``load_strict``,
-``reload_full_refresh``, ``write_raw``, ``write_extract``) take explicit target paths.
+Loads write to the raw table at ``raw_path``.  Without one they start a new table below the shared
+scratch folder and leave the given tables untouched.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourwise.jobs import common
 from hourwise.plans import loads
 from hourwise.schema import FEED_FILES_SCHEMA, FEED_LINES_SCHEMA
+from hourwise.session import scratch_path
 from hourwise.sources import feed
 from hourwise.sources.tables import conform, read_table
 
@@ -32,21 +32,31 @@ def load_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.load_error_report(feed_lines(spark, tables_dir))
 
 
-def load_files_skip_bad_rows(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return loads.skip_bad_rows(feed_lines(spark, tables_dir), as_of or common.DEFAULT_AS_OF)
+def load_files_skip_bad_rows(spark: SparkSession, tables_dir: str, as_of=None, raw_path: str | None = None) -> DataFrame:
+    """Append the records without unparsable fields; return them."""
+    return loads.load_skip_bad_rows(
+        feed_lines(spark, tables_dir), raw_path or scratch_path(spark, "rental_hours"), as_of or common.DEFAULT_AS_OF)
 
 
-def load_files_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    status, _ = loads.strict_file_status(feed_lines(spark, tables_dir))
-    return status
+def load_files_strict(
+    spark: SparkSession, tables_dir: str, as_of=None, raw_path: str | None = None, errors_path: str | None = None
+) -> DataFrame:
+    """Append the files whose records are all clean, keep the errors of the others; return each file's status."""
+    return loads.load_strict(
+        feed_lines(spark, tables_dir), raw_path or scratch_path(spark, "rental_hours"), as_of or common.DEFAULT_AS_OF,
+        errors_path or scratch_path(spark, "load_errors"))
 
 
-def reload_raw_full_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return loads.full_refresh(feed_lines(spark, tables_dir), as_of or common.DEFAULT_AS_OF)
+def reload_raw_full_refresh(spark: SparkSession, tables_dir: str, as_of=None, raw_path: str | None = None) -> DataFrame:
+    """Replace the raw table by all records of the files; return the new table."""
+    records = loads.full_refresh(feed_lines(spark, tables_dir), as_of or common.DEFAULT_AS_OF)
+    return common.rebuilt(records, "rental_hours", raw_path)
 
 
-def prepare_load_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary, _ = loads.prepare_extract(feed_lines(spark, tables_dir))
+def prepare_load_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the headerless extract; return the summary of each file."""
+    summary, extract = loads.prepare_extract(feed_lines(spark, tables_dir))
+    loads.write_extract(extract, out_dir or scratch_path(spark, "load_extract"))
     return summary
 
 
@@ -66,14 +76,17 @@ def infer_feed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.read_with_inferred_types(feed_lines(spark, tables_dir))
 
 
-def dedupe_raw_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loads.dedupe_raw(common.raw_table(spark, tables_dir))
+def dedupe_raw_hours(spark: SparkSession, tables_dir: str, raw_path: str | None = None) -> DataFrame:
+    """Publish the raw table with one row per record index; return it."""
+    return common.rebuilt(loads.dedupe_raw(common.raw_table(spark, tables_dir)), "rental_hours", raw_path)
 
 
-def upsert_feed_into_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loads.upsert_records(
+def upsert_feed_into_raw(spark: SparkSession, tables_dir: str, raw_path: str | None = None) -> DataFrame:
+    """Publish the raw table merged with the clean records of the files; return it."""
+    merged = loads.upsert_records(
         common.raw_table(spark, tables_dir), feed_lines(spark, tables_dir), feed_files(spark, tables_dir)
     )
+    return common.rebuilt(merged, "rental_hours", raw_path)
 
 
 def late_loads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourwise.jobs import common
 from hourwise.operators import monitoring
-from hourwise.sources.sinks import export_json
+from hourwise.operators.joins import materialize
 from hourwise.schema import JOB_RUNS_SCHEMA, RESOURCE_LIMITS_SCHEMA, RESOURCE_SAMPLES_SCHEMA
+from hourwise.session import scratch_path
+from hourwise.sources.sinks import export_json
 from hourwise.sources.tables import conform, read_table
 
 
@@ -31,37 +33,37 @@ def run_outcomes(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return monitoring.run_outcomes(job_runs(spark, tables_dir), as_of or common.DEFAULT_AS_OF)
 
 
-def failed_run_alerts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return monitoring.failed_run_alerts(job_runs(spark, tables_dir), as_of or common.DEFAULT_AS_OF)
+def failed_run_alerts(spark: SparkSession, tables_dir: str, as_of=None, alert_log: str | None = None) -> DataFrame:
+    failed = monitoring.failed_run_alerts(job_runs(spark, tables_dir), as_of or common.DEFAULT_AS_OF)
+    return common.delivered(failed, "failed_run_alerts", alert_log)
 
 
-def threshold_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monitoring.threshold_breaches(resource_samples(spark, tables_dir), resource_limits(spark, tables_dir))
+def threshold_breaches(spark: SparkSession, tables_dir: str, alert_log: str | None = None) -> DataFrame:
+    breaches = monitoring.threshold_breaches(resource_samples(spark, tables_dir), resource_limits(spark, tables_dir))
+    return common.delivered(breaches, "threshold_breaches", alert_log)
 
 
 def latest_resource_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.latest_resource_readings(resource_samples(spark, tables_dir))
 
 
-def freshness_alert(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return monitoring.freshness(common.fact(spark, tables_dir), as_of or common.DEFAULT_AS_OF)
+def freshness_alert(spark: SparkSession, tables_dir: str, as_of=None, alert_log: str | None = None) -> DataFrame:
+    found = monitoring.freshness(common.fact(spark, tables_dir), as_of or common.DEFAULT_AS_OF)
+    return common.delivered(found, "freshness_alert", alert_log, when="alert")
 
 
 def volume_and_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.volume_and_span(common.fact(spark, tables_dir))
 
 
-def monitoring_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return monitoring.monitoring_report(
-        common.fact(spark, tables_dir), job_runs(spark, tables_dir), resource_samples(spark, tables_dir),
-        as_of or common.DEFAULT_AS_OF,
-    )
-
-
-def write_monitoring_report(spark: SparkSession, tables_dir: str, out_dir: str, as_of=None) -> str:
-    """Append the per-host report as JSON, one partition per check time."""
+def monitoring_report(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """The per-host report, appended to ``out_dir`` as JSON, one partition per check time."""
     when = as_of or common.DEFAULT_AS_OF
-    return export_json(monitoring_report(spark, tables_dir, when), out_dir, run_ts=when)
+    report = materialize(monitoring.monitoring_report(
+        common.fact(spark, tables_dir), job_runs(spark, tables_dir), resource_samples(spark, tables_dir), when,
+    ))
+    export_json(report, out_dir or scratch_path(spark, "monitoring_report"), run_ts=when)
+    return report
 
 
 # What the monitors return, in DuckDB SQL, for the default check time.

@@ -40,8 +40,8 @@ def quality_issues(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
     return _run(spark, tables_dir, as_of).issues()
 
 
-def quality_alert(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return _run(spark, tables_dir, as_of).alert()
+def quality_alert(spark: SparkSession, tables_dir: str, as_of=None, alert_log: str | None = None) -> DataFrame:
+    return common.delivered(_run(spark, tables_dir, as_of).alert(), "quality_alert", alert_log)
 
 
 def quality_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourwise.jobs import common
 from hourwise.plans import models, reports
@@ -15,12 +16,12 @@ def stage_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stg
 
 
-def build_dim_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return common.dim(spark, tables_dir)
+def build_dim_weather(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    return common.rebuilt(common.dim(spark, tables_dir), "dim_weather", path)
 
 
-def build_fct_hourly_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return common.fact(spark, tables_dir)
+def build_fct_hourly_rentals(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    return common.rebuilt(common.fact(spark, tables_dir), "fct_hourly_rentals", path)
 
 
 def join_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,8 +32,8 @@ def analysis_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common.analysis(spark, tables_dir)
 
 
-def weather_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.weather_impact(common.staging(spark, tables_dir))
+def weather_impact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return common.exported_csv(reports.weather_impact(common.staging(spark, tables_dir)), "weather_impact", out_dir)
 
 
 def weather_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,8 +44,9 @@ def weather_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weather_stats(common.fact(spark, tables_dir))
 
 
-def seasonal_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.seasonal_patterns(common.fact(spark, tables_dir))
+def seasonal_patterns(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return common.exported_csv(reports.seasonal_patterns(common.fact(spark, tables_dir)), "seasonal_patterns", out_dir).orderBy(
+        F.asc_nulls_last("year"), F.asc_nulls_last("month"), "season_name")
 
 
 def season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,12 +57,12 @@ def season_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.season_hour_profile(common.fact(spark, tables_dir))
 
 
-def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.hourly_profile(common.fact(spark, tables_dir))
+def hourly_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return common.exported_csv(reports.hourly_profile(common.fact(spark, tables_dir)), "hourly_profile", out_dir).orderBy("hour")
 
 
-def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.weekday_profile(common.fact(spark, tables_dir))
+def weekday_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return reports.order_by_weekday(common.exported_csv(reports.weekday_profile(common.fact(spark, tables_dir)), "weekday_profile", out_dir))
 
 
 def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,12 +77,13 @@ def hour_weekday_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hour_weekday_pivot(common.fact(spark, tables_dir))
 
 
-def hourly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.hourly_trends(common.fact(spark, tables_dir))
+def hourly_trends(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return common.exported_csv(reports.hourly_trends(common.fact(spark, tables_dir)), "hourly_trends", out_dir).orderBy(
+        F.asc_nulls_last("date"), F.asc_nulls_last("hour"))
 
 
-def user_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.user_behavior(common.fact(spark, tables_dir))
+def user_behavior(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return common.exported_csv(reports.user_behavior(common.fact(spark, tables_dir)), "user_behavior", out_dir)
 
 
 def temperature_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +122,6 @@ def verify_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.verify_load_summary(common.raw_table(spark, tables_dir))
 
 
-
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the raw table, the weather dimension and the hourly fact, to check a build."""
     stg = common.staging(spark, tables_dir)

@@ -9,14 +9,17 @@ from hourwise.functions.temporal import utc_date
 from hourwise.jobs import common
 from hourwise.operators import sketches
 from hourwise.plans import data_tests
+from hourwise.session import scratch_path
 
 
 def run_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return data_tests.run_data_tests(common.raw_table(spark, tables_dir))
 
 
-def store_test_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return data_tests.test_failures(common.raw_table(spark, tables_dir))
+def store_test_failures(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    failures = data_tests.test_failures(common.raw_table(spark, tables_dir))
+    stored = data_tests.store_failures(failures, path or scratch_path(spark, "test_failures"))
+    return spark.read.schema(failures.schema).parquet(stored).select(failures.columns)
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

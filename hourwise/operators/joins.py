@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.session import scratch_path
+from hourwise.session import temporary_path
 
 # Shares into which the lines of one file are split for a join by file.
 FILE_SHARES = 8
@@ -16,10 +16,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, so a lost executor forces no rescan of the source.  It also tells the
     planner the table's size in bytes: a join broadcasts it if it is below
-    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
+    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.  The table is removed when the
+    Python process ends.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, "tables")
+    path = temporary_path(spark, "tables")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -1,8 +1,8 @@
 """Data-quality scoring: completeness, accuracy, timeliness and consistency.
 
 All row-level measures come from **one** aggregation over the input (``measure``); every
-view below is a projection of that one-row result, so a quality run scans its input once
-however many columns it checks.
+view below is a projection of that one-row result.  Callers that combine views store the row first,
+so that a quality run scans its input once however many columns it checks.
 """
 
 from __future__ import annotations

@@ -297,11 +297,6 @@ def upsert_records(raw: DataFrame, feed_lines: DataFrame, feed_files: DataFrame)
     return kept.select(*RAW_TABLE_SCHEMA.fieldNames()).unionByName(incoming)
 
 
-def write_raw(df: DataFrame, raw_path: str) -> str:
-    """Publish ``df`` as the new version of the raw table."""
-    return overwrite_table(df.select(*RAW_TABLE_SCHEMA.fieldNames()), raw_path)
-
-
 # ------------------------------------------------------------------ DuckDB statements
 
 

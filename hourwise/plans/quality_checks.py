@@ -3,9 +3,12 @@ its 13 numeric columns and of its dates, timeliness and consistency of the user
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from hourwise.operators import quality as Q
+from hourwise.operators.joins import materialize
 from hourwise.plans.models import MODELS_SQL
 from hourwise.sources.sinks import export_json
 
@@ -13,7 +16,11 @@ RULES = Q.QualityRules()
 
 
 class QualityRun:
-    """All quality views of one joined frame, sharing a single measurement pass."""
+    """All quality views of one joined frame.
+
+    A view of one dimension is a projection of the measurement.  The score, issues, alert and report
+    need it several times, so they read it from the one row that the first of them stores.
+    """
 
     def __init__(self, joined: DataFrame, as_of, rules: Q.QualityRules = RULES):
         self.rules = rules
@@ -21,6 +28,10 @@ class QualityRun:
         self.numeric = Q.numeric_columns(joined)
         self.metrics = Q.measure(joined, as_of, rules)
 
+    @cached_property
+    def measured(self) -> DataFrame:
+        return materialize(self.metrics)
+
     def completeness(self) -> DataFrame:
         return Q.completeness(self.metrics, self.columns, self.rules)
 
@@ -37,7 +48,7 @@ class QualityRun:
         return Q.consistency(self.metrics, self.rules)
 
     def checks(self) -> DataFrame:
-        return Q.check_results(self.metrics, self.columns, self.numeric, self.rules)
+        return Q.check_results(self.measured, self.columns, self.numeric, self.rules)
 
     def score(self) -> DataFrame:
         return Q.quality_score(self.checks(), self.rules)
@@ -49,7 +60,7 @@ class QualityRun:
         return Q.quality_alert(self.score(), self.issues(), self.rules)
 
     def report(self) -> DataFrame:
-        return Q.quality_report(self.metrics, self.columns, self.numeric, self.rules)
+        return Q.quality_report(self.measured, self.columns, self.numeric, self.rules)
 
     def write_report(self, path: str, run_ts) -> str:
         """Append the nested report as JSON, one partition per run."""

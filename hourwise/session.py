@@ -7,6 +7,7 @@ and tests that sets the options every job here relies on (UTC clock, adaptive ex
 
 from __future__ import annotations
 
+import atexit
 import os
 import uuid
 
@@ -58,6 +59,24 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex])
 
 
+def temporary_path(spark: SparkSession, *parts: str) -> str:
+    """As :func:`scratch_path`, but removed when the Python process that asked for it ends."""
+    path = scratch_path(spark, *parts)
+    atexit.register(_remove, spark, path)
+    return path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    if jvm is None:
+        return
+    try:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
+    except Exception as exc:
+        print(f"could not remove the intermediate table {path}: {exc}")
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` stored as Parquet in ``folder``."""
     return os.path.join(folder, f"{name}.parquet")

@@ -47,5 +47,7 @@ def test_exactly_24_hours_old_is_no_alert(spark):
 
 
 def test_report_writes_json(spark, odd_dir, workdir):
-    path = jobs.write_monitoring_report(spark, odd_dir, workdir + "/monitor")
-    assert spark.read.json(path).count() == jobs.monitoring_report(spark, odd_dir).count()
+    report = jobs.monitoring_report(spark, odd_dir, out_dir=workdir + "/monitor")
+    back = spark.read.json(workdir + "/monitor")
+    assert sorted(r.host_name or "" for r in back.collect()) == sorted(r.host_name or "" for r in report.collect())
+    assert back.select("run_ts").distinct().count() == 1

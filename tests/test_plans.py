@@ -2,6 +2,7 @@
 
 from hourwise.jobs import common, reports, validation
 from hourwise.plans.quality_checks import QualityRun
+from hourwise.plans.reports import weather_impact
 
 
 def plan_text(df) -> str:
@@ -17,11 +18,19 @@ def test_quality_measures_take_one_aggregation(spark, mid_dir):
     m = QualityRun(common.joined(spark, mid_dir), "2013-01-01").metrics
     text = plan_text(m)
     assert text.count("HashAggregate") == 2  # one partial and one final aggregate
-    assert text.count("FileScan parquet") == 1
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line]
+    assert sum("instant" in line for line in scans) == 1  # the other scan reads the small stored dimension
+
+
+def test_quality_report_reads_the_stored_measurement(spark, mid_dir):
+    run = QualityRun(common.joined(spark, mid_dir), "2013-01-01")
+    for df in (run.report(), run.alert()):
+        scans = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line]
+        assert scans and not any("rental_hours" in line for line in scans)
 
 
 def test_reports_prune_columns(spark, mid_dir):
-    text = plan_text(reports.weather_impact(spark, mid_dir))
+    text = plan_text(weather_impact(common.staging(spark, mid_dir)))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "dteday" not in scan and "loaded_at" not in scan and "weathersit" in scan
 
