@@ -7,31 +7,17 @@ removed when the Python process that made them ends.
 
 from __future__ import annotations
 
-import atexit
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourwise.session import scratch_path
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    if jvm is None:
-        return
-    try:
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
-    except Exception as exc:
-        print(f"could not remove the intermediate table {path}: {exc}")
+from hourwise.session import temporary_path
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared scratch folder, removed when this process ends."""
-    path = scratch_path(spark, "llm", name)
-    atexit.register(_remove, spark, path)
-    return path
+    return temporary_path(spark, "llm", name)
 
 
 @contextmanager
