@@ -4,19 +4,20 @@ A document is compared with a bounded sample of labelled examples by the cosine
 vectors.  Its nearest examples vote, nearer ones with more weight, and the votes are calibrated on the
 examples themselves, each left out in turn.  The nearest examples are the evidence for a score.
 
-Terms are whole words and the first letters of words, so that inflected forms meet.  Only terms whose
-use depends on the label, by a likelihood-ratio test over the sample, enter the vectors; how many
+Terms are whole words and the first letters of words, so that inflected forms meet.  The vectors hold
+every term of the examples, so a document has evidence as soon as it shares one word with an example.
+Terms whose use depends on the label, by a likelihood-ratio test over the sample, weigh more.  How many
 documents use a term is counted over all documents.
 
-Examples are indexed by term in blocks, with the largest weight of each term in each block.  The sum of
-these bounds what any example of a block can reach.  The blocks with the highest bounds are read first,
-and of the others only those that can still hold one of the nearest.  The result is exact.
+The search compares a document with all examples.  The most frequent terms are looked up in a table, for
+many documents at once by a matrix product, the others in lists of the examples that use them.  The
+result is exact.
 
-What the driver gathers and sends to the executors is bounded by ``sample_rows`` and ``max_terms``.
-Defined results for unusual input: a document without any of the terms, such as a null or empty text,
-gets the share of toxic ones among such examples; equally near examples are taken in the order of their
-keys; repeated rows score alike; with no usable labels every score is 0.5; an empty table gives an
-empty result.
+What the driver gathers and sends to the executors are the terms of at most about ``sample_rows``
+examples.  Defined results for unusual input: a document that shares no term with an example, such as a
+null or empty text, gets the share of toxic ones among examples without terms, or among all examples if
+there are none; equally near examples are taken in the order of their keys; repeated rows score alike;
+with no usable labels every score is 0.5; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +38,13 @@ from hourwise.llm.storage import stored
 from hourwise.llm.text import unit_hash
 
 SAMPLE_ROWS = 10_000
-MAX_TERMS = 5_000
 NEAREST = 15
 PREFIXES = (4, 5, 6)
-BLOCK = 64
-FIRST_BLOCKS = 8
+# How much more a term weighs if its use depends on the label.
+TELLING = 10
+# So many of the most frequent terms have a column in a table, and so many documents are compared with it at once.
+FREQUENT = 1024
+TOGETHER = 256
 
 
 def _terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -51,8 +55,8 @@ def _terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return terms[terms != 0], used[terms != 0]
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose use in ``examples`` (``text``, ``label``) depends most on the label, sorted."""
+def _example_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All terms in ``examples`` (``text``, ``label``), sorted, and how much each weighs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             terms, rows = _terms(batch)
@@ -65,94 +69,114 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
                 [signed(found), pa.array(np.bincount(at, toxic, len(found)).astype(np.int64)), pa.array(np.bincount(at, minlength=len(found)))],
                 ["term", "toxic", "used"])
 
+    counted = examples.mapInArrow(run, "term long, toxic long, used long").groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("used").alias("used")).toArrow()
+    terms, toxic, used = (counted[c].to_numpy() for c in ("term", "toxic", "used"))
     sizes = examples.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("label")).first()
-    if not 0 < sizes[0] < sizes[1]:
-        return np.zeros(0, np.uint64)
-    share = F.lit(sizes[0] / sizes[1])
-
-    def part(seen, expected):
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-
-    rest_toxic, rest = sizes[0] - F.col("toxic"), sizes[1] - F.col("used")
-    ratio = 2 * (part(F.col("toxic"), F.col("used") * share) + part(F.col("used") - F.col("toxic"), F.col("used") * (1 - share))
-                 + part(rest_toxic, rest * share) + part(rest - rest_toxic, rest * (1 - share)))
-    counted = stored(examples.mapInArrow(run, "term long, toxic long, used long").groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("used").alias("used")).where("used > 2"), "toxicity-terms")
-    # A ratio that hardly any of so many terms would reach by chance.
-    least = 2 * math.log(max(1, counted.count())) + 4
-    best = counted.withColumn("ratio", ratio).where(F.col("ratio") >= least).orderBy(F.desc("ratio"), "term").limit(max_terms)
-    return np.sort(best.select("term").toArrow()["term"].to_numpy().view(np.uint64))
-
-
-def _vectors(docs: DataFrame, key: str, vocabulary: np.ndarray) -> DataFrame:
-    """Per document, the places in ``vocabulary`` of its terms, and how often it uses them."""
+    weights = np.ones(len(terms))
+    if 0 < sizes[0] < sizes[1]:
+        share, rest_toxic, rest = sizes[0] / sizes[1], sizes[0] - toxic, sizes[1] - used
+        ratio = 2 * (_part(toxic, used * share) + _part(used - toxic, used * (1 - share))
+                     + _part(rest_toxic, rest * share) + _part(rest - rest_toxic, rest * (1 - share)))
+        # A ratio that hardly any of so many terms would reach by chance.
+        least = 2 * math.log(max(1, np.count_nonzero(used > 2))) + 4
+        weights[(used > 2) & (ratio >= least)] = TELLING
+    terms = terms.view(np.uint64)
+    order = np.argsort(terms)
+    return terms[order], weights[order]
+
+
+def _part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+
+
+def _vectors(batch: pa.RecordBatch, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places in ``vocabulary`` of the terms of each text, how often it uses them, and where each
+    text's terms begin, with the end at last."""
+    terms, rows = _terms(batch)
+    found, at = np.unique(terms, return_inverse=True)
+    place = np.searchsorted(vocabulary, found)
+    known = place < len(vocabulary)
+    known[known] = vocabulary[place[known]] == found[known]
+    ok = known[at]
+    pairs, times = np.unique(rows[ok] * np.int64(len(vocabulary) + 1) + place[at[ok]], return_counts=True)
+    rows, terms = np.divmod(pairs, len(vocabulary) + 1)
+    return terms, times, np.searchsorted(rows, np.arange(batch.num_rows + 1))
+
+
+def _example_vectors(examples: DataFrame, vocabulary: np.ndarray) -> pa.Table:
+    """Per example, its key and label, the places in ``vocabulary`` of its terms, and how often it uses them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            terms, rows = _terms(batch)
-            at = np.searchsorted(vocabulary, terms) if len(vocabulary) else np.zeros(len(terms), int)
-            ok = at < len(vocabulary)
-            ok[ok] = vocabulary[at[ok]] == terms[ok]
-            pairs, times = np.unique(rows[ok] * np.int64(len(vocabulary) + 1) + at[ok], return_counts=True)
-            rows, at = np.divmod(pairs, len(vocabulary) + 1)
-            ends = pa.array(np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32))
+            terms, times, ends = _vectors(batch, vocabulary)
+            ends = pa.array(ends.astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_key"), pa.ListArray.from_arrays(ends, pa.array(at.astype(np.int32))),
-                 pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32)))], ["_key", "terms", "times"])
+                [batch.column("_key"), batch.column("label"), pa.ListArray.from_arrays(ends, pa.array(terms.astype(np.int32))),
+                 pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32)))], ["_key", "label", "terms", "times"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("_key"), "text").mapInArrow(run, f"_key {kind}, terms array<int>, times array<int>")
+    kind = examples.schema["_key"].dataType.simpleString()
+    return examples.select("_key", "label", "text").mapInArrow(
+        run, f"_key {kind}, label long, terms array<int>, times array<int>").toArrow()
 
 
 @dataclass
-class BlockMaxIndex:
-    """Unit vectors by term, in blocks of `BLOCK` examples, with each term's largest weight in each."""
+class ExampleIndex:
+    """Unit vectors by term: a table for the most frequent terms, and lists of examples for the others."""
 
-    examples: np.ndarray  # of each posting, by term and then example
+    examples: np.ndarray  # of each list entry, by term and then example
     weights: np.ndarray
-    starts: np.ndarray  # first posting of each term in each block; one column more than blocks
-    largest: np.ndarray  # by term and block
-    size: int
+    starts: np.ndarray  # first entry of each term, with the end at last
+    columns: np.ndarray  # each term's column in the table, or -1
+    table: np.ndarray  # by example and column
 
     @classmethod
-    def build(cls, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int) -> BlockMaxIndex:
-        blocks = max(1, -(-len(vectors) // BLOCK))
-        examples = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
-        terms = np.concatenate([t for t, _ in vectors] or [np.zeros(0, int)]).astype(np.int64)
-        weights = np.concatenate([w for _, w in vectors] or [np.zeros(0)])
-        order = np.lexsort((examples, terms))
-        examples, terms, weights = examples[order], terms[order], weights[order]
-        place = terms * blocks + examples // BLOCK
-        starts = np.searchsorted(place, np.arange(n_terms * blocks + 1))
-        largest = np.zeros(n_terms * blocks)
-        np.maximum.at(largest, place, weights)
-        rows = np.arange(n_terms)[:, None] * blocks + np.arange(blocks + 1)
-        return cls(examples, weights, starts[rows], largest.reshape(n_terms, blocks), len(vectors))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` examples of highest cosine above 0, and their cosines."""
-        bounds = weights @ self.largest[terms]
-        order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
-        first, rest = order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]
-        scores = self._cosines(terms, weights, first, leave_out)
-        best = _highest(scores, count)
-        if len(best) == count:
-            rest = rest[bounds[rest] >= scores[best[-1]] - 1e-9]
-        if len(rest):
-            scores += self._cosines(terms, weights, rest, leave_out)
-            best = _highest(scores, count)
-        return best, scores[best]
-
-    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray, leave_out: int) -> np.ndarray:
-        """The cosine of each example in ``blocks``; 0 for all others."""
-        starts = self.starts[terms[:, None], blocks].ravel()
-        counts = self.starts[terms[:, None], blocks + 1].ravel() - starts
-        postings = np.arange(counts.sum()) + np.repeat(starts - counts.cumsum() + counts, counts)
-        parts = np.repeat(np.repeat(weights, len(blocks)), counts) * self.weights[postings]
-        scores = np.bincount(self.examples[postings], parts, self.size)
-        if leave_out >= 0:
-            scores[leave_out] = 0
-        return scores
+    def build(cls, terms: np.ndarray, weights: np.ndarray, ends: np.ndarray, n_terms: int, frequent: int = FREQUENT) -> ExampleIndex:
+        """Index the vectors whose ``terms`` and ``weights`` begin at ``ends``, with the end at last."""
+        examples = np.repeat(np.arange(len(ends) - 1, dtype=np.int32), np.diff(ends))
+        columns = np.full(n_terms, -1, np.int32)
+        most = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:frequent]
+        columns[most] = np.arange(len(most))
+        table, tabled = np.zeros((len(ends) - 1, len(most)), np.float32), columns[terms] >= 0
+        table[examples[tabled], columns[terms[tabled]]] = weights[tabled]
+        examples, terms, weights = examples[~tabled], terms[~tabled], weights[~tabled]
+        order = np.argsort(terms, kind="stable")
+        return cls(examples[order].astype(np.int64), weights[order], np.searchsorted(terms[order], np.arange(n_terms + 1)), columns, table)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, ends: np.ndarray, count: int,
+                leave_out: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector, the ``count`` examples of highest cosine above 0, and their cosines.
+
+        With ``leave_out``, the vectors are those of the examples, and each is compared with the others.
+        """
+        columns = self.columns[terms]
+        for begin in range(0, len(ends) - 1, TOGETHER):
+            own = ends[begin:begin + TOGETHER + 1]
+            part = slice(own[0], own[-1])
+            rows, tabled = np.repeat(np.arange(len(own) - 1), np.diff(own)), columns[part] >= 0
+            dense = np.zeros((len(own) - 1, self.table.shape[1]), np.float32)
+            dense[rows[tabled], columns[part][tabled]] = weights[part][tabled]
+            products = dense @ self.table.T
+            for row, (a, b) in enumerate(zip(own, own[1:])):
+                listed = columns[a:b] < 0
+                scores = self._listed(terms[a:b][listed], weights[a:b][listed])
+                rough = scores + products[row]
+                if leave_out:
+                    rough[begin + row] = 0
+                # The products are rounded, so all that may be among the highest are added up again.
+                least = np.partition(rough, -count)[-count] if len(rough) > count else 0
+                near = np.flatnonzero((rough > 0) & (rough >= least - 1e-5))
+                cosines = scores[near] + (self.table[near[:, None], columns[a:b][~listed]] * weights[a:b][~listed]).sum(axis=1)
+                best = _highest(cosines, count)
+                yield near[best], cosines[best]
+
+    def _listed(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the terms with lists add to the cosine of each example."""
+        starts, stops = self.starts[terms], self.starts[terms + 1]
+        lists = [slice(a, b) for a, b in zip(starts.tolist(), stops.tolist())]
+        if not lists:
+            return np.zeros(len(self.table))
+        parts = np.concatenate([self.weights[x] for x in lists]) * np.repeat(weights, stops - starts)
+        return np.bincount(np.concatenate([self.examples[x] for x in lists]), parts, len(self.table))
 
 
 def _highest(scores: np.ndarray, count: int) -> np.ndarray:
@@ -181,66 +205,74 @@ def _monotone(raw: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarr
 class Scorer:
     """Nearest-example votes with their calibration."""
 
-    index: BlockMaxIndex
+    index: ExampleIndex
     keys: pa.Array
     labels: np.ndarray
-    rarity: np.ndarray
+    vocabulary: np.ndarray
+    weights: np.ndarray
     without_terms: float
     steps: tuple[np.ndarray, np.ndarray] | None = None
 
-    def unit(self, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(times)) * self.rarity[terms]
-        return weights / np.linalg.norm(weights)
-
-    def votes(self, terms: np.ndarray, times: np.ndarray, leave_out: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
-        found, cosines = self.index.nearest(terms, self.unit(terms, times), NEAREST, leave_out)
+    def votes(self, found: np.ndarray, cosines: np.ndarray) -> float:
         if not len(found):
-            return self.without_terms, found, cosines
+            return self.without_terms
         near = 1 / (1.1 - cosines)
-        return float(near @ self.labels[found] / near.sum()), found, cosines
+        return float(near @ self.labels[found] / near.sum())
+
+    def score(self, terms: np.ndarray, times: np.ndarray, ends: np.ndarray) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """For each document, the calibrated score, the nearest examples and their cosines."""
+        for found, cosines in self.index.nearest(terms, _unit(terms, times, ends, self.weights), ends, NEAREST):
+            raw = self.votes(found, cosines)
+            if len(found):
+                raw = float(self.steps[1][max(0, np.searchsorted(self.steps[0], round(raw, 6), "right") - 1)])
+            yield raw, found, cosines
 
-    def score(self, terms: np.ndarray, times: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The calibrated score, the nearest examples and their cosines."""
-        if not len(terms):
-            return self.without_terms, np.zeros(0, int), np.zeros(0)
-        raw, found, cosines = self.votes(terms, times)
-        if self.steps is not None and len(found):
-            raw = float(self.steps[1][max(0, np.searchsorted(self.steps[0], round(raw, 6), "right") - 1)])
-        return raw, found, cosines
 
+def _unit(terms: np.ndarray, times: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weights of the terms in each vector, scaled to length 1."""
+    rows = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+    parts = (1 + np.log(times)) * weights[terms]
+    return parts / np.sqrt(np.bincount(rows, parts**2, len(ends) - 1))[rows]
+
+
+def _rarity(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """How rare each term is among all documents."""
+    size = len(vocabulary)
 
-def _uses(vectors: DataFrame, n_terms: int) -> np.ndarray:
-    """How many of all documents use each term."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(n_terms, np.int64)
-        for batch in batches:
-            uses += np.bincount(batch.column("terms").flatten().to_numpy(), minlength=n_terms)
+        uses = np.zeros(size + 1, np.int64)  # the last one counts the documents
+        for batch in slices(batches):
+            uses[:size] += np.bincount(_vectors(batch, vocabulary)[0], minlength=size)
+            uses[size] += batch.num_rows
         used = np.flatnonzero(uses)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], ["term", "uses"])
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(uses[used])], ["term", "uses"])
 
-    found = vectors.select("terms").mapInArrow(run, "term long, uses long").groupBy("term").agg(F.sum("uses").alias("uses")).toArrow()
-    uses = np.ones(n_terms, np.int64)
+    found = docs.select("text").mapInArrow(run, "term int, uses long").groupBy("term").agg(F.sum("uses").alias("uses")).toArrow()
+    uses = np.ones(size + 1, np.int64)
     uses[found["term"].to_numpy()] = found["uses"].to_numpy()
-    return uses
-
-
-def _fit(examples: pa.Table, rarity: np.ndarray) -> Scorer:
-    rows = sorted(examples.to_pylist(), key=lambda r: r["_key"])
-    labels = np.array([r["label"] for r in rows], float)
-    has = np.array([len(r["terms"]) > 0 for r in rows], bool)
-    without = float((labels[~has].sum() + 0.5) / ((~has).sum() + 1))
-    used = [(np.array(r["terms"]), np.array(r["times"]), r) for r in rows if r["terms"]]
-    keys = pa.array([r["_key"] for _, _, r in used], examples.schema.field("_key").type)
-    scorer = Scorer(None, keys, labels[has], rarity, without)
-    scorer.index = BlockMaxIndex.build([(t, scorer.unit(t, n)) for t, n, _ in used], len(rarity))
-    if used:
-        raw = np.array([scorer.votes(t, n, leave_out=i)[0] for i, (t, n, _) in enumerate(used)])
+    return np.log1p(uses[size] / uses[:size])
+
+
+def _fit(examples: pa.Table, vocabulary: np.ndarray, weights: np.ndarray) -> Scorer:
+    examples = examples.take(pc.sort_indices(examples["_key"])).combine_chunks()
+    labels = examples["label"].to_numpy().astype(float)
+    lists = examples["terms"].combine_chunks()
+    has = np.diff(lists.offsets.to_numpy()) > 0
+    ends = np.r_[lists.offsets.to_numpy()[:-1][has], len(lists.flatten())]
+    terms, times = lists.flatten().to_numpy(), examples["times"].combine_chunks().flatten().to_numpy()
+    share = labels.mean() if len(labels) else 0.5
+    without = float((labels[~has].sum() + share) / ((~has).sum() + 1))
+    vectors = _unit(terms, times, ends, weights)
+    index = ExampleIndex.build(terms, vectors, ends, len(vocabulary))
+    scorer = Scorer(index, examples["_key"].combine_chunks().filter(pa.array(has)), labels[has], vocabulary, weights, without)
+    if len(terms):
+        raw = np.array([scorer.votes(*near) for near in index.nearest(terms, vectors, ends, NEAREST, leave_out=True)])
         scorer.steps = _monotone(raw, scorer.labels)
     return scorer
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "toxic",
-                   sample_rows: int = SAMPLE_ROWS, max_terms: int = MAX_TERMS) -> DataFrame:
+                   sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """One row per document: ``key``, ``score`` (0 to 1) and ``evidence``, its nearest examples.
 
     ``labels`` has ``key`` and ``label`` (1 for toxic); about ``sample_rows`` of its rows, drawn by the
@@ -250,27 +282,30 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", labe
     usable = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("_key"), F.col(label).cast("long").alias("label"))
     share = min(1.0, sample_rows / max(1, usable.count()))
     sample = F.broadcast(stored(usable.where(unit_hash(F.col("_key")) < share), "toxicity-sample"))
-    texts = docs.select(F.col(key).alias("_key"), "text").join(sample, "_key")
-    vocabulary = _telling_terms(texts, max_terms)
-    vectors = stored(_vectors(docs, key, vocabulary), "toxicity-vectors")
-    rarity = np.log1p(vectors.count() / _uses(vectors, len(vocabulary)))
-    scorer = spark.sparkContext.broadcast(_fit(vectors.join(sample, "_key").toArrow(), rarity))
+    texts = docs.select(F.col(key).alias("_key"), "text")
+    examples = stored(texts.join(sample, "_key"), "toxicity-examples")
+    vocabulary, weights = _example_terms(examples)
+    weights = weights * _rarity(docs, vocabulary)
+    scorer = spark.sparkContext.broadcast(_fit(_example_vectors(examples, vocabulary), vocabulary, weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known, scored = {}, []  # documents that use the same terms score alike
-            for vector in zip(map(tuple, batch.column("terms").to_pylist()), map(tuple, batch.column("times").to_pylist())):
-                if vector not in known:
-                    known[vector] = scorer.value.score(np.array(vector[0], int), np.array(vector[1], float))
-                scored.append(known[vector])
-            scores, found, cosines = zip(*scored) if scored else ([], [], [])
+        for batch in slices(batches):
+            terms, times, ends = _vectors(batch, scorer.value.vocabulary)
+            known: dict[tuple[bytes, bytes], int] = {}  # documents that use the same terms score alike
+            same = np.array([known.setdefault((terms[a:b].tobytes(), times[a:b].tobytes()), len(known)) for a, b in zip(ends, ends[1:])])
+            _, first = np.unique(same, return_index=True)
+            new = np.zeros(len(same), bool)
+            new[first] = True
+            lengths = np.diff(ends)
+            used = np.repeat(new, lengths)
+            each = list(scorer.value.score(terms[used], times[used], np.r_[0, np.cumsum(lengths[new])]))
+            scores, found, cosines = zip(*(each[i] for i in same))
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             nearest = pa.StructArray.from_arrays(
-                [scorer.value.keys.take(pa.array(np.concatenate([np.zeros(0, int), *found]))), pa.array(np.concatenate([np.zeros(0), *cosines]))],
-                ["example", "cosine"])
+                [scorer.value.keys.take(pa.array(np.concatenate(found))), pa.array(np.concatenate(cosines))], ["example", "cosine"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_key"), pa.array(scores, pa.float64()), pa.ListArray.from_arrays(pa.array(ends), nearest)],
                 ["_key", "score", "evidence"])
 
     named = docs.schema[key].dataType.simpleString()
-    return vectors.mapInArrow(run, f"_key {named}, score double, evidence array<struct<example:{named},cosine:double>>").withColumnRenamed("_key", key)
+    return texts.mapInArrow(run, f"_key {named}, score double, evidence array<struct<example:{named},cosine:double>>").withColumnRenamed("_key", key)

@@ -136,7 +136,8 @@ def test_toxic_words_are_learnt(spark):
     assert sum((r.score >= 0.3) == r.bad for r in scored) > 1190
 
 
-def test_nearest_examples_are_exact():
+@pytest.mark.parametrize("frequent", [0, 5, 40])
+def test_nearest_examples_are_exact(frequent):
     rng = np.random.default_rng(3)
     vectors = []
     for _ in range(500):
@@ -146,13 +147,22 @@ def test_nearest_examples_are_exact():
     dense = np.zeros((500, 40))
     for row, (terms, weights) in zip(dense, vectors):
         row[terms] = weights
-    index = toxicity.BlockMaxIndex.build(vectors, 40)
+    index = toxicity.ExampleIndex.build(np.concatenate([t for t, _ in vectors]), np.concatenate([w for _, w in vectors]),
+                                        np.cumsum([0, *(len(t) for t, _ in vectors)]), 40, frequent)
     for terms, weights in vectors[:60]:
         cosines = dense[:, terms] @ weights
-        _, best = index.nearest(terms, weights, 7)
+        [(_, best)] = index.nearest(terms, weights, np.array([0, len(terms)]), 7)
         assert np.allclose(best, np.sort(cosines)[::-1][:7])
 
 
+def test_any_shared_word_gives_evidence(spark):
+    # Made up: no word depends on the label, and each document shares its only word with one example.
+    rows = spark.range(40).selectExpr("id AS doc_id", "concat('word', char(97 + id % 20), 'x') AS text")
+    labels = spark.range(20).selectExpr("id AS doc_id", "cast(id % 5 = 0 AS int) AS toxic")
+    found = by_key(toxicity.score_toxicity(rows, labels))
+    assert all(found[i].evidence[0].example == i % 20 for i in range(40))
+
+
 def test_empty_tables(spark, no_docs, workdir):
     _tokenizer(workdir)
     items = spark.createDataFrame([], "item_id long, text string")
