@@ -25,6 +25,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -203,9 +204,14 @@ def _monotone(raw: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 @dataclass
 class Scorer:
-    """Nearest-example votes with their calibration."""
+    """Nearest-example votes with their calibration.
 
-    index: ExampleIndex
+    It travels with the examples' terms only, and each process that uses it builds the index anew.
+    """
+
+    terms: np.ndarray
+    times: np.ndarray
+    ends: np.ndarray
     keys: pa.Array
     labels: np.ndarray
     vocabulary: np.ndarray
@@ -213,6 +219,13 @@ class Scorer:
     without_terms: float
     steps: tuple[np.ndarray, np.ndarray] | None = None
 
+    @cached_property
+    def index(self) -> ExampleIndex:
+        return ExampleIndex.build(self.terms, _unit(self.terms, self.times, self.ends, self.weights), self.ends, len(self.vocabulary))
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name != "index"}
+
     def votes(self, found: np.ndarray, cosines: np.ndarray) -> float:
         if not len(found):
             return self.without_terms
@@ -231,7 +244,7 @@ class Scorer:
 def _unit(terms: np.ndarray, times: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The weights of the terms in each vector, scaled to length 1."""
     rows = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-    parts = (1 + np.log(times)) * weights[terms]
+    parts = (1 + np.log(times, dtype=float)) * weights[terms]
     return parts / np.sqrt(np.bincount(rows, parts**2, len(ends) - 1))[rows]
 
 
@@ -262,11 +275,10 @@ def _fit(examples: pa.Table, vocabulary: np.ndarray, weights: np.ndarray) -> Sco
     terms, times = lists.flatten().to_numpy(), examples["times"].combine_chunks().flatten().to_numpy()
     share = labels.mean() if len(labels) else 0.5
     without = float((labels[~has].sum() + share) / ((~has).sum() + 1))
-    vectors = _unit(terms, times, ends, weights)
-    index = ExampleIndex.build(terms, vectors, ends, len(vocabulary))
-    scorer = Scorer(index, examples["_key"].combine_chunks().filter(pa.array(has)), labels[has], vocabulary, weights, without)
+    times = times.astype(np.min_scalar_type(times.max(initial=0)))
+    scorer = Scorer(terms, times, ends, examples["_key"].combine_chunks().filter(pa.array(has)), labels[has], vocabulary, weights, without)
     if len(terms):
-        raw = np.array([scorer.votes(*near) for near in index.nearest(terms, vectors, ends, NEAREST, leave_out=True)])
+        raw = np.array([scorer.votes(*near) for near in scorer.index.nearest(terms, _unit(terms, times, ends, weights), ends, NEAREST, leave_out=True)])
         scorer.steps = _monotone(raw, scorer.labels)
     return scorer
 
