@@ -30,7 +30,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.llm.arrow import slices
@@ -144,10 +145,10 @@ class ExampleIndex:
         return cls(examples[order].astype(np.int64), weights[order], np.searchsorted(terms[order], np.arange(n_terms + 1)), columns, table)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, ends: np.ndarray, count: int,
-                leave_out: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                leave_out: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each vector, the ``count`` examples of highest cosine above 0, and their cosines.
 
-        With ``leave_out``, the vectors are those of the examples, and each is compared with the others.
+        ``leave_out`` has an example for each vector that it isn't compared with.
         """
         columns = self.columns[terms]
         for begin in range(0, len(ends) - 1, TOGETHER):
@@ -161,8 +162,8 @@ class ExampleIndex:
                 listed = columns[a:b] < 0
                 scores = self._listed(terms[a:b][listed], weights[a:b][listed])
                 rough = scores + products[row]
-                if leave_out:
-                    rough[begin + row] = 0
+                if leave_out is not None:
+                    rough[leave_out[begin + row]] = 0
                 # The products are rounded, so all that may be among the highest are added up again.
                 least = np.partition(rough, -count)[-count] if len(rough) > count else 0
                 near = np.flatnonzero((rough > 0) & (rough >= least - 1e-5))
@@ -204,7 +205,7 @@ def _monotone(raw: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 @dataclass
 class Scorer:
-    """Nearest-example votes with their calibration.
+    """Votes of the nearest examples.
 
     It travels with the examples' terms only, and each process that uses it builds the index anew.
     """
@@ -217,7 +218,6 @@ class Scorer:
     vocabulary: np.ndarray
     weights: np.ndarray
     without_terms: float
-    steps: tuple[np.ndarray, np.ndarray] | None = None
 
     @cached_property
     def index(self) -> ExampleIndex:
@@ -232,12 +232,21 @@ class Scorer:
         near = 1 / (1.1 - cosines)
         return float(near @ self.labels[found] / near.sum())
 
-    def score(self, terms: np.ndarray, times: np.ndarray, ends: np.ndarray) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+    def left_out(self, first: int, last: int) -> list[float]:
+        """The votes on the examples from ``first`` to before ``last``, each by the others."""
+        ends = self.ends[first:last + 1]
+        terms, times = self.terms[ends[0]:ends[-1]], self.times[ends[0]:ends[-1]]
+        ends = ends - ends[0]
+        near = self.index.nearest(terms, _unit(terms, times, ends, self.weights), ends, NEAREST, np.arange(first, last))
+        return [self.votes(*x) for x in near]
+
+    def score(self, terms: np.ndarray, times: np.ndarray, ends: np.ndarray,
+              steps: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
         """For each document, the calibrated score, the nearest examples and their cosines."""
         for found, cosines in self.index.nearest(terms, _unit(terms, times, ends, self.weights), ends, NEAREST):
             raw = self.votes(found, cosines)
             if len(found):
-                raw = float(self.steps[1][max(0, np.searchsorted(self.steps[0], round(raw, 6), "right") - 1)])
+                raw = float(steps[1][max(0, np.searchsorted(steps[0], round(raw, 6), "right") - 1)])
             yield raw, found, cosines
 
 
@@ -276,11 +285,19 @@ def _fit(examples: pa.Table, vocabulary: np.ndarray, weights: np.ndarray) -> Sco
     share = labels.mean() if len(labels) else 0.5
     without = float((labels[~has].sum() + share) / ((~has).sum() + 1))
     times = times.astype(np.min_scalar_type(times.max(initial=0)))
-    scorer = Scorer(terms, times, ends, examples["_key"].combine_chunks().filter(pa.array(has)), labels[has], vocabulary, weights, without)
-    if len(terms):
-        raw = np.array([scorer.votes(*near) for near in scorer.index.nearest(terms, _unit(terms, times, ends, weights), ends, NEAREST, leave_out=True)])
-        scorer.steps = _monotone(raw, scorer.labels)
-    return scorer
+    return Scorer(terms, times, ends, examples["_key"].combine_chunks().filter(pa.array(has)), labels[has], vocabulary, weights, without)
+
+
+def _calibration(spark: SparkSession, scorer: Broadcast[Scorer], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The steps from votes to scores, learnt from each example's votes by the others."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in batch.column("id").to_pylist():
+                last = min(first + TOGETHER, len(scorer.value.labels))
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(first, last)), pa.array(scorer.value.left_out(first, last))], ["at", "raw"])
+
+    found = spark.range(0, len(labels), TOGETHER).mapInArrow(run, "at long, raw double").toArrow()
+    return _monotone(found["raw"].to_numpy(), labels[found["at"].to_numpy()])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "toxic",
@@ -298,7 +315,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", labe
     examples = stored(texts.join(sample, "_key"), "toxicity-examples")
     vocabulary, weights = _example_terms(examples)
     weights = weights * _rarity(docs, vocabulary)
-    scorer = spark.sparkContext.broadcast(_fit(_example_vectors(examples, vocabulary), vocabulary, weights))
+    fitted = _fit(_example_vectors(examples, vocabulary), vocabulary, weights)
+    scorer = spark.sparkContext.broadcast(fitted)
+    steps = _calibration(spark, scorer, fitted.labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -310,7 +329,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", labe
             new[first] = True
             lengths = np.diff(ends)
             used = np.repeat(new, lengths)
-            each = list(scorer.value.score(terms[used], times[used], np.r_[0, np.cumsum(lengths[new])]))
+            each = list(scorer.value.score(terms[used], times[used], np.r_[0, np.cumsum(lengths[new])], steps))
             scores, found, cosines = zip(*(each[i] for i in same))
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             nearest = pa.StructArray.from_arrays(
