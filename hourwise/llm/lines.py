@@ -6,8 +6,9 @@ a digit is always a field.  Any other token is a field where fewer than ``min_do
 have it at its position.  With fields written as ``<*>``, a line becomes its *template*.
 
 A template recurs if at least ``min_docs`` documents have it and at least half of its tokens are fixed.
-The document with the smallest key keeps its lines; all others lose theirs.  Lines with fewer than
-``min_tokens`` tokens always stay, as short lines coincide by chance.
+The document with the smallest key keeps its lines; all others lose theirs.  Lines of fewer than
+`MIN_TOKENS` tokens, and lines that are mostly fields, have too little in common with others for a
+template.  They recur if at least ``min_docs`` documents have the same line, white space aside.
 
 Lines whose leaf is rare are left behind before any token is looked at, and equal lines are counted once,
 so a line that many documents share costs one row per task.  Everything runs as DataFrame operations.
@@ -32,19 +33,32 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _lines(docs: DataFrame, key: str) -> DataFrame:
-    """Lines long enough to compare: ``_key``, ``line_no``, ``tokens`` and ``leaf``."""
+    """Lines that aren't blank: ``_key``, ``line_no``, ``line``, ``tokens`` and whether they have a template."""
     masked = F.regexp_replace("line", r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD)
+    n_fixed = F.size(F.filter("tokens", lambda t: t != FIELD))
     return (
         docs.select(F.col(key).alias("_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("tokens", F.filter(F.split(masked, SPACE), lambda t: t != ""))
-        .where(F.size("tokens") >= MIN_TOKENS)
-        .select("_key", "line_no", "tokens", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"))
+        .where(F.size("tokens") > 0)
+        .withColumn("templated", (F.size("tokens") >= MIN_TOKENS) & (n_fixed >= FIXED_SHARE * F.size("tokens")))
     )
 
 
+def _same_lines(lines: DataFrame, min_docs: int) -> DataFrame:
+    """Those of ``lines`` without a template that recur as they are: ``_key``, ``line_no`` and ``template``."""
+    plain = F.trim(F.regexp_replace("line", SPACE, " "))
+    own = stored(lines.where(~F.col("templated")).select("_key", "line_no", plain.alias("template")), "plain-lines")
+    known = stored(own.groupBy("template", "_key").agg(F.lit(1)).groupBy("template").agg(
+        F.count("*").alias("docs"), F.min("_key").alias("keeper")).where(F.col("docs") >= min_docs), "same-lines")
+    return own.join(known, "template").where(F.col("_key") != F.col("keeper")).select("_key", "line_no", "template")
+
+
 def recurring_lines(docs: DataFrame, key: str = "doc_id", min_docs: int = MIN_DOCS) -> DataFrame:
     """The lines to drop: ``key``, ``line_no`` and ``template``."""
-    lines = _lines(docs, key)
+    every = _lines(docs, key)
+    same = _same_lines(every, min_docs)
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf")
+    lines = every.where("templated").select("_key", "line_no", "tokens", leaf)
     leaves = stored(lines.select("leaf", "_key").distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"),
                     "template-leaves")
     shared = stored(lines.join(leaves, "leaf", "left_semi"), "template-lines")
@@ -62,7 +76,7 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", min_docs: int = MIN_DO
     known = stored(parsed.select("leaf", "tokens", "template").join(recurring.select("leaf", "template", "keeper"), ["leaf", "template"]),
                    "templates")
     return (shared.join(known, ["leaf", "tokens"]).where(F.col("_key") != F.col("keeper"))
-            .select(F.col("_key").alias(key), "line_no", F.array_join("template", " ").alias("template")))
+            .select("_key", "line_no", F.array_join("template", " ").alias("template")).union(same).withColumnRenamed("_key", key))
 
 
 def without_templates(docs: DataFrame, key: str = "doc_id", min_docs: int = MIN_DOCS) -> DataFrame:

@@ -121,10 +121,18 @@ def test_template_lines_are_dropped_but_once(spark):
     rows += [(50, None), (51, "")]
     found = by_key(lines.without_templates(spark.createDataFrame(rows, "doc_id long, text string")))
     assert found[0].text == rows[0][1]
-    assert all("Copyright" not in found[i].text and found[i].text.endswith("\n\nend") for i in range(1, 12))
+    assert all(found[i].text == rows[i][1].split("\n")[0] + "\n" for i in range(1, 12))  # "end" recurs as well
     assert found[50].text is None and found[51].text == ""
 
 
+def test_short_lines_are_dropped_if_they_recur(spark):
+    # Made up: a short notice and a line of numbers in all documents, and short lines that differ in a number.
+    rows = [(i, f"All rights reserved.\nPage {i}\n1 2 3 4 5 6\n\nend of {chr(97 + i)}") for i in range(6)]
+    found = by_key(lines.without_templates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[0].text == rows[0][1]
+    assert all(found[i].text == f"Page {i}\n\nend of {chr(97 + i)}" and found[i].dropped_lines == 2 for i in range(1, 6))
+
+
 def test_toxic_words_are_learnt(spark):
     # Made up: "zorg" and its forms stand for insults.
     rows = spark.range(1200).selectExpr("id AS doc_id", "id % 4 = 0 AS bad", """concat_ws(' ', transform(sequence(1, 30), k -> concat('w', pmod(hash(id, k), 300))),
