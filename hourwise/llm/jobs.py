@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import chat, decontamination, lines, mixing, passages, quality, simhash, substrings, tokens, toxicity
-from hourwise.llm.storage import new_folder
+from hourwise.llm import chat, decontamination, exact, lines, mixing, passages, quality, repair, resampling, simhash, substrings, tokens, toxicity
+from hourwise.llm.storage import new_folder, stored
 from hourwise.sources.tables import read_table
 
 # The vocabulary's file in the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -102,3 +102,25 @@ def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_template_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the template lines that recur across them."""
     return lines.without_templates(read_table(spark, tables_dir, "documents"))
+
+
+def repaired_chats(conversations: DataFrame) -> DataFrame:
+    """Per conversation, its faults, the cheapest edits that repair it, and a digest of the repaired text."""
+    plans = stored(repair.plan_repairs(conversations), "chat-repairs")
+    digests = repair.conversation_digests(repair.repaired_turns(conversations, plans))
+    # A conversation without any turn left has no digest of its own.
+    return plans.join(digests, F.equal_null(plans["conv_id"], digests["conv_id"]), "left").select(
+        plans["*"], F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how much it looks like the benchmark, and its rank among the documents drawn for that."""
+    docs, target = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return resampling.resample(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the document that stays of those with the same text, and how many there are."""
+    found = exact.exact_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.col("keeper").alias("keep_id"), F.col("count").alias("group_size"),
+                        F.equal_null("doc_id", "keeper").alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
