@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourwise.jobs import common
-from hourwise.plans import analysis
+from hourwise.operators.joins import materialize
+from hourwise.plans import analysis, forecast, loads
 from hourwise.session import scratch_path
+from hourwise.sources.sinks import export_json
 
 
 def describe_measures(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,3 +64,18 @@ def statistical_analysis_report(spark: SparkSession, tables_dir: str, out_dir: s
     return analysis.statistical_analysis_report(
         common.analysis(spark, tables_dir), common.fact(spark, tables_dir), out
     )
+
+
+def forecast_hourly_demand(spark: SparkSession, tables_dir: str, first_day="2012-12-01", model_path: str | None = None,
+                           error_path: str | None = None) -> DataFrame:
+    """Learn demand from the hours before ``first_day`` and predict those from then on.
+
+    The model is saved at ``model_path`` and its mean error is written to ``error_path`` as JSON.
+    """
+    hours = materialize(loads.dedupe_raw(common.raw_table(spark, tables_dir)).where("dteday IS NOT NULL AND cnt IS NOT NULL"))
+    later = F.col("dteday") >= F.lit(str(first_day)).cast("date")
+    model = forecast.fit_demand(hours.where(~later))
+    model.write().save(model_path or scratch_path(spark, "demand-model"))
+    predictions = materialize(forecast.predict_demand(model, hours.where(later)))
+    export_json(forecast.forecast_error(predictions, hours.where(~later)), error_path or scratch_path(spark, "forecast-error"))
+    return predictions

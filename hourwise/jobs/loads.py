@@ -72,6 +72,10 @@ def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.manifest_reconciliation(feed_files(spark, tables_dir), feed_lines(spark, tables_dir))
 
 
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.load_reconciliation(feed_lines(spark, tables_dir), common.raw_table(spark, tables_dir))
+
+
 def infer_feed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.read_with_inferred_types(feed_lines(spark, tables_dir))
 

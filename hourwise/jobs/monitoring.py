@@ -33,6 +33,10 @@ def run_outcomes(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return monitoring.run_outcomes(job_runs(spark, tables_dir), as_of or common.DEFAULT_AS_OF)
 
 
+def job_sla_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return monitoring.job_sla_report(job_runs(spark, tables_dir), as_of or common.DEFAULT_AS_OF)
+
+
 def failed_run_alerts(spark: SparkSession, tables_dir: str, as_of=None, alert_log: str | None = None) -> DataFrame:
     failed = monitoring.failed_run_alerts(job_runs(spark, tables_dir), as_of or common.DEFAULT_AS_OF)
     return common.delivered(failed, "failed_run_alerts", alert_log)
@@ -73,6 +77,19 @@ _WINDOW = f"start_date >= {_AS_OF} - interval 24 hours and start_date <= {_AS_OF
 
 LATEST_RUN_STATES_SQL = f"select * from {_LATEST_RUNS}"
 
+JOB_SLA_REPORT_SQL = """
+with latest as (select * from (select distinct * from job_runs) qualify row_number() over (partition by run_id order by polled_at desc) = 1),
+judged as (
+  select *, epoch(end_date) - epoch(start_date) as took, coalesce(state = 'success' and end_date - start_date <= interval 4 hour, false) as met,
+         timestamp '2013-01-01' - start_date > interval 4 hour as late
+  from latest where start_date is not null and coalesce(state, '') <> 'skipped')
+select dag_id, count(*) as runs, count(*) filter (where met) as met_runs, count(*) filter (where not met and late) as missed_runs,
+       count(*) filter (where not met and not late) as open_runs,
+       count(*) filter (where met) * 100.0::double / nullif(count(*) filter (where met or late), 0) as met_percentage,
+       avg(took) as avg_duration_seconds, max(took) as max_duration_seconds
+from judged group by dag_id
+"""
+
 RUN_OUTCOMES_SQL = f"""
 select count(*) filter (where state = 'success') as success_runs, count(*) filter (where state = 'failed') as failed_runs
 from {_LATEST_RUNS} where {_WINDOW}

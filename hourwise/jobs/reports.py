@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.jobs import common
-from hourwise.plans import models, reports
+from hourwise.plans import fact_refresh, models, reports
+from hourwise.session import scratch_path
 
 
 def stage_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,6 +85,27 @@ def hourly_trends(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         F.asc_nulls_last("date"), F.asc_nulls_last("hour"))
 
 
+def hourly_trends_range(spark: SparkSession, tables_dir: str, first_day="2012-01-01", last_day="2012-12-31",
+                        fact_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the extract of the days from ``first_day`` to ``last_day``; return the written rows in order.
+
+    It reads these days of the fact that is kept by day at ``fact_path``.  Without one, that fact is built first.
+    """
+    raw, path = common.raw_table(spark, tables_dir), fact_path or scratch_path(spark, "fct_hourly_rentals")
+    fact_refresh.ensure_fact(raw, path)
+    first_day, last_day = (dt.date.fromisoformat(str(day)) for day in (first_day, last_day))
+    trends = reports.hourly_trends(fact_refresh.read_fact(raw, path, first_day, last_day))
+    return common.exported_csv(trends, "hourly_trends", out_dir).orderBy("date", F.asc_nulls_last("hour"))
+
+
+def demand_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.demand_decomposition(common.fact(spark, tables_dir))
+
+
+def year_over_year_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.year_over_year_growth(common.fact(spark, tables_dir))
+
+
 def user_behavior(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return common.exported_csv(reports.user_behavior(common.fact(spark, tables_dir)), "user_behavior", out_dir)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourwise.jobs import common
 from hourwise.jobs.loads import feed_files, feed_lines
-from hourwise.plans import daily_elt
+from hourwise.plans import daily_elt, fact_refresh
 from hourwise.session import scratch_path
 
 
@@ -27,3 +27,8 @@ def export_dashboard_extracts(spark: SparkSession, tables_dir: str, out_dir: str
     """Write the four dashboard extracts; returns ``(extract, path, rows)``."""
     out = out_dir or scratch_path(spark, "dashboard")
     return daily_elt.export_dashboard_extracts(common.staging(spark, tables_dir), out)
+
+
+def refresh_fact_incrementally(spark: SparkSession, tables_dir: str, since="2012-12-01 00:00:00", path: str | None = None) -> DataFrame:
+    """Add the raw rows loaded from ``since`` on to the fact kept by day at ``path``; return the changed days."""
+    return fact_refresh.refresh_fact(common.raw_table(spark, tables_dir), path or scratch_path(spark, "fct_hourly_rentals"), since)

@@ -43,6 +43,26 @@ def run_outcomes(runs: DataFrame, as_of, hours: float = 24.0) -> DataFrame:
     )
 
 
+def job_sla_report(runs: DataFrame, as_of, hours: float = 4.0) -> DataFrame:
+    """Per job, how many runs succeeded within ``hours`` of their start, and how long runs take.
+
+    A run that didn't counts as missed once ``hours`` have passed since its start, and as open before that.
+    Skipped runs and those that never started are left out.
+    """
+    started = latest_run_states(runs).where(F.col("start_date").isNotNull() & ~F.col("state").eqNullSafe("skipped"))
+    micros = lambda column: F.unix_micros(column)
+    target, took = F.lit(int(hours * 3_600_000_000)), micros(F.col("end_date")) - micros(F.col("start_date"))
+    met = F.coalesce((F.col("state") == "success") & (took <= target), F.lit(False))
+    late = micros(as_timestamp_literal(as_of)) - micros(F.col("start_date")) > target
+    counted = started.groupBy("dag_id").agg(
+        F.count("*").alias("runs"), F.count_if(met).alias("met_runs"), F.count_if(~met & late).alias("missed_runs"),
+        F.count_if(~met & ~late).alias("open_runs"), (F.avg(took) / 1e6).alias("avg_duration_seconds"),
+        (F.max(took) / 1e6).alias("max_duration_seconds"))
+    share = F.try_divide(F.col("met_runs"), F.col("met_runs") + F.col("missed_runs")) * 100
+    return counted.select("dag_id", "runs", "met_runs", "missed_runs", "open_runs", share.alias("met_percentage"),
+                          "avg_duration_seconds", "max_duration_seconds")
+
+
 def failed_run_alerts(runs: DataFrame, as_of, hours: float = 24.0) -> DataFrame:
     """One alert per run whose latest state is 'failed' and that started in the window."""
     return (

@@ -202,6 +202,34 @@ def manifest_reconciliation(feed_files: DataFrame, feed_lines: DataFrame) -> Dat
     return out.withColumn("matches", F.col("declared_rows") == F.col("received_records"))
 
 
+def load_reconciliation(feed_lines: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per dropped file, whether its clean records are in the raw table.
+
+    A record is loaded the same if a raw row equals it in all 17 columns, NULL being equal to NULL; changed if its
+    index is there but no such row; and missing otherwise.  Equal records of a file, and equal raw rows, are counted
+    before they travel, so neither a record that is sent again and again nor a frequent index fills one task.
+    """
+    clean = feed.parsed_records(feed_lines).where(
+        (F.col("bad_fields") == 0) & (F.col("field_count") == EXPECTED_FIELDS) & F.col("instant").isNotNull())
+    records = clean.groupBy("file_name", *RAW_NAMES).agg(F.count("*").alias("n"))
+    stored = raw.select(*RAW_NAMES).where(F.col("instant").isNotNull()).distinct()
+    equal = F.lit(True)
+    for name in RAW_NAMES:
+        equal = equal & F.equal_null(records[name], stored[name])
+    same = materialize(records.join(stored.withColumn("same", F.lit(True)), equal, "left").select(
+        "file_name", records["instant"], "n", F.coalesce("same", F.lit(False)).alias("same")))
+    # Only records without an equal raw row have to be looked up by their index.
+    others = same.where(~F.col("same")).groupBy("file_name", "instant").agg(F.sum("n").alias("n"))
+    known = stored.select("instant").distinct().withColumn("known", F.lit(True))
+    looked_up = others.join(known, "instant", "left").select("file_name", "n", F.when(F.col("known"), "changed").otherwise("missing").alias("state"))
+    states = same.where("same").select("file_name", "n", F.lit("same").alias("state")).union(looked_up)
+    every = feed_lines.select("file_name", F.lit(0).cast("long").alias("n"), F.lit(None).cast("string").alias("state")).distinct()
+    count = lambda state: F.coalesce(F.sum(F.when(F.col("state") == state, F.col("n"))), F.lit(0)).cast("long")
+    return states.union(every).groupBy("file_name").agg(
+        F.sum("n").alias("clean_records"), count("same").alias("loaded_same"), count("changed").alias("loaded_changed"),
+        count("missing").alias("missing_records"))
+
+
 # --------------------------------------------------------------------- schema inference
 
 
@@ -374,6 +402,17 @@ select m.file_name, m.arrived_at, m.declared_rows, coalesce(g.received_records,
 from feed_files m left join got g using (file_name)
 """
 
+LOAD_RECONCILIATION_SQL = _FEED + """
+, clean as (select * from recs where bad_fields = 0 and field_count = 17 and instant is not null)
+, judged as (
+  select file_name, instant in (select instant from rental_hours) as known,
+         exists (select 1 from rental_hours r where r.instant = clean.instant and """ + " and ".join(
+    f"r.{n} is not distinct from clean.{n}" for n in RAW_NAMES) + """) as same from clean)
+select f.file_name, count(j.file_name) as clean_records, count(*) filter (where same) as loaded_same,
+       count(*) filter (where known and not same) as loaded_changed, count(*) filter (where not known) as missing_records
+from (select distinct file_name from feed_lines) f left join judged j using (file_name) group by f.file_name
+"""
+
 VALIDATE_RAW_FILES_SQL = _FEED + """
 , missing as (select h.file_name, count(*) as n from heads h, required r
               where not list_contains(h.names, r.column_name) group by h.file_name)

@@ -100,6 +100,11 @@ def fact_hourly_rentals(stg: DataFrame) -> DataFrame:
     return add_labels(stg).select(*FACT_COLUMNS)
 
 
+def fact_with_load_time(raw: DataFrame) -> DataFrame:
+    """The hourly fact of ``raw`` with the time each row was loaded, as the table kept by day stores it."""
+    return add_labels(stage_rentals(raw)).select(*FACT_COLUMNS, "loaded_at")
+
+
 def join_weather(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Fact rows with their weather label and means; rows with a NULL code drop out.
 

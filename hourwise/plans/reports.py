@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from hourwise.functions import labels as L
 from hourwise.functions import numeric as N
+from hourwise.operators.joins import materialize
+from hourwise.operators.stats import iqr_fences
 from hourwise.plans.models import MODELS_SQL, weather_matched
 
 
@@ -156,6 +158,41 @@ def daily_totals(fact: DataFrame) -> DataFrame:
     )
 
 
+def demand_decomposition(fact: DataFrame, days_around: int = 3) -> DataFrame:
+    """Daily rentals as trend, weekday pattern and remainder, with unusual days marked.
+
+    The trend is the mean of the days within ``days_around`` of a day, absent ones left out.  Each day hands its total
+    to the days around it, so the moving mean is a grouping by date and no task has to sort the history.
+    """
+    totals = daily_totals(fact)
+    near = F.explode(F.sequence(F.lit(-days_around), F.lit(days_around)))
+    trend = (totals.select("date", "total_rentals", near.alias("away")).groupBy(F.date_add("date", F.col("away")).alias("date")).agg(
+        F.max(F.when(F.col("away") == 0, F.col("total_rentals"))).alias("total_rentals"), F.avg("total_rentals").alias("trend"))
+        .where(F.col("total_rentals").isNotNull()).withColumn("weekday", F.weekday("date")))
+    trend = materialize(trend)
+    pattern = trend.groupBy("weekday").agg(F.avg(F.col("total_rentals") - F.col("trend")).alias("level"))
+    # One row for each weekday, and one row with their mean.
+    pattern = pattern.crossJoin(F.broadcast(pattern.agg(F.avg("level").alias("mean")))).select(
+        "weekday", (F.col("level") - F.col("mean")).alias("seasonal"))
+    parts = materialize(trend.join(F.broadcast(pattern), "weekday").select(
+        "date", "total_rentals", "trend", "seasonal", (F.col("total_rentals") - F.col("trend") - F.col("seasonal")).alias("residual")))
+    fences = F.broadcast(iqr_fences(parts, "residual").select("lower_bound", "upper_bound"))
+    is_event = (F.col("residual") < F.col("lower_bound")) | (F.col("residual") > F.col("upper_bound"))
+    return parts.crossJoin(fences).select(*parts.columns, is_event.alias("is_event")).orderBy("date")
+
+
+def year_over_year_growth(fact: DataFrame) -> DataFrame:
+    """Rentals per calendar month, those of the same month one year earlier, and the growth in percent."""
+    months = fact.where(F.col("date").isNotNull()).groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.coalesce(F.sum("total_rentals"), F.lit(0)).cast("long").alias("total_rentals"))
+    # Each month also stands as the one before it for the next year.
+    both = months.select("year", "month", "total_rentals", F.lit(None).cast("long").alias("previous_rentals")).union(
+        months.select(F.col("year") + 1, "month", F.lit(None).cast("long"), "total_rentals"))
+    paired = both.groupBy("year", "month").agg(F.max("total_rentals").alias("total_rentals"), F.max("previous_rentals").alias("previous_rentals"))
+    growth = F.try_divide(F.col("total_rentals") - F.col("previous_rentals"), F.col("previous_rentals")) * 100
+    return paired.where(F.col("total_rentals").isNotNull()).withColumn("growth_percentage", growth).orderBy("year", "month")
+
+
 def daily_user_mix(fact: DataFrame) -> DataFrame:
     """Casual and registered rentals per calendar day."""
     zero = F.lit(0).cast("long")
@@ -341,6 +378,30 @@ select date, cast(coalesce(sum(total_rentals), 0) as bigint) as total_rentals
 from af where date is not null group by date order by date
 """
 
+DEMAND_DECOMPOSITION_SQL = MODELS_SQL + """,
+days as (select date, cast(coalesce(sum(total_rentals), 0) as bigint) as total_rentals from af where date is not null group by date),
+smooth as (select *, avg(total_rentals) over (order by date range between interval 3 day preceding and interval 3 day following) as trend from days),
+pattern as (select isodow(date) as weekday, avg(total_rentals - trend) as level from smooth group by weekday),
+parts as (select date, total_rentals, trend, level - (select avg(level) from pattern) as seasonal,
+                 total_rentals - trend - (level - (select avg(level) from pattern)) as residual
+          from smooth join pattern on weekday = isodow(date)),
+fences as (select quantile_cont(residual, 0.25) as q1, quantile_cont(residual, 0.75) as q3 from parts)
+select parts.*, residual < q1 - 1.5 * (q3 - q1) or residual > q3 + 1.5 * (q3 - q1) as is_event from parts, fences order by date
+"""
+
+YEAR_OVER_YEAR_GROWTH_SQL = MODELS_SQL + """,
+months as (select cast(year(date) as int) as year, cast(month(date) as int) as month, cast(coalesce(sum(total_rentals), 0) as bigint) as total_rentals
+           from fct where date is not null group by all)
+select m.*, p.total_rentals as previous_rentals,
+       (m.total_rentals - p.total_rentals) / cast(nullif(p.total_rentals, 0) as double) * 100 as growth_percentage
+from months m left join months p on p.year = m.year - 1 and p.month = m.month order by m.year, m.month
+"""
+
+HOURLY_TRENDS_RANGE_SQL = MODELS_SQL + """
+select date, hour, day_name, season_name, weather_id, time_of_day, total_rentals, casual_users, registered_users
+from fct where date between '{first_day}' and '{last_day}' order by date, hour nulls last
+"""
+
 DAILY_USER_MIX_SQL = MODELS_SQL + """
 select date, cast(coalesce(sum(casual_users), 0) as bigint) as casual_users,
        cast(coalesce(sum(registered_users), 0) as bigint) as registered_users

@@ -21,6 +21,8 @@ from hourwise.session import table_path
 
 VERSION_PREFIX = "v="
 SUCCESS_MARKER = "_SUCCESS"
+# Version folders that this process has written, the only ones that it may remove.
+_written_here: set[str] = set()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,20 +58,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str, prefix: str = VERSION_PREFIX) -> list[str]:
+    """Names of the folders in ``path`` that begin with ``prefix``."""
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return []
+    found = [(status.isDirectory(), status.getPath().getName()) for status in fs.listStatus(hpath)]
+    return [name for is_folder, name in found if is_folder and name.startswith(prefix)]
+
+
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """The version folders in ``path`` whose write has finished."""
+    return [name for name in folder_names(spark, path) if path_exists(spark, f"{path.rstrip('/')}/{name}/{SUCCESS_MARKER}")]
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """Newest committed version folder of a versioned table, or None for plain tables."""
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
-        return None
-    committed = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)):
-                committed.append(name)
-    if not committed:
-        return None
-    return f"{path.rstrip('/')}/{max(committed)}"
+    committed = committed_folders(spark, path)
+    return f"{path.rstrip('/')}/{max(committed)}" if committed else None
 
 
 def committed_versions(spark: SparkSession, pattern: str) -> list[str]:
@@ -87,10 +93,11 @@ def _new_version_name() -> str:
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the table's contents by writing a new committed version; returns its path.
 
-    Earlier versions stay on storage until a retention job removes them, so a reader that
+    Earlier versions stay on storage until `retire_versions` removes them, so a reader that
     already resolved an older version keeps reading consistent data.
     """
     target = f"{path.rstrip('/')}/{_new_version_name()}"
+    _written_here.add(target)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -98,6 +105,28 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return target
 
 
+def retire_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Remove superseded versions of a table; one row per version that was there, oldest first.
+
+    Returns ``version`` (from 1 on, by age), ``folder``, ``row_count`` (null for one that never finished) and
+    ``kept``.  The newest complete version stays, and so does anything newer, which may still be in the
+    writing.  So the table is readable throughout.  Only versions that this process wrote are removed: a run
+    that rebuilds a table cleans up after itself and never touches what others may be reading.
+    """
+    complete = set(committed_folders(spark, path))
+    newest, base, found = max(complete, default=""), path.rstrip("/"), []
+    for number, name in enumerate(sorted(folder_names(spark, path)), 1):
+        folder = f"{base}/{name}"
+        rows = spark.read.parquet(folder).count() if name in complete else None
+        found.append((number, folder, rows, name >= newest or folder not in _written_here))
+    for _, folder, _, kept in found:
+        if not kept:
+            fs, hpath, _ = _fs(spark, folder)
+            fs.delete(hpath, True)
+            _written_here.discard(folder)
+    return spark.createDataFrame(found, "version int, folder string, row_count long, kept boolean")
+
+
 def write_once(df: DataFrame, path: str) -> str:
     """Write ``df`` below ``path`` unless a committed write is already there; return its folder.
 

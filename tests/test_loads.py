@@ -18,6 +18,7 @@ CASES = [
     ("load_files_strict", loads.LOAD_FILES_STRICT_SQL),
     ("missing_header_columns", loads.MISSING_HEADER_COLUMNS_SQL),
     ("manifest_reconciliation", loads.MANIFEST_RECONCILIATION_SQL),
+    ("load_reconciliation", loads.LOAD_RECONCILIATION_SQL),
     ("validate_raw_files", loads.VALIDATE_RAW_FILES_SQL),
     ("prepare_load_extract", loads.PREPARE_LOAD_EXTRACT_SQL),
     ("dedupe_raw_hours", loads.DEDUPE_RAW_HOURS_SQL),
@@ -117,3 +118,13 @@ def test_inferred_types(spark, mid_dir):
     assert set(types) == set(feed.RAW_NAMES)
     df = jobs.infer_feed_schema(spark, mid_dir)
     assert df.count() > 0
+
+
+def test_reconciliation_compares_whole_records(spark):
+    # The same record as loaded, with another hour, with an index that isn't there, and one whose reading is null in both.
+    without = GOOD.replace("0.2879", "")
+    lines = _lines(spark, [HEADER, GOOD, GOOD, GOOD.replace(",1,0,1,0,", ",1,0,1,7,"), "9" + GOOD[1:], "2" + without[1:], "x" + GOOD[1:]])
+    lines = lines.union(spark.createDataFrame([(99, "drops/empty.csv", 1, HEADER)], lines.schema))
+    raw = loads.full_refresh(_lines(spark, [HEADER, GOOD, GOOD, "2" + without[1:]]), "2013-01-01")
+    found = {r.file_name: tuple(r)[1:] for r in loads.load_reconciliation(lines, raw).collect()}
+    assert found == {"drops/f.csv": (5, 3, 1, 1), "drops/empty.csv": (0, 0, 0, 0)}

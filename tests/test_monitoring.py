@@ -8,6 +8,7 @@ from tests.duckdb_compare import assert_same
 
 CASES = [
     ("latest_run_states", jobs.LATEST_RUN_STATES_SQL),
+    ("job_sla_report", jobs.JOB_SLA_REPORT_SQL),
     ("run_outcomes", jobs.RUN_OUTCOMES_SQL),
     ("failed_run_alerts", jobs.FAILED_RUN_ALERTS_SQL),
     ("threshold_breaches", jobs.THRESHOLD_BREACHES_SQL),
@@ -51,3 +52,14 @@ def test_report_writes_json(spark, odd_dir, workdir):
     back = spark.read.json(workdir + "/monitor")
     assert sorted(r.host_name or "" for r in back.collect()) == sorted(r.host_name or "" for r in report.collect())
     assert back.select("run_ts").distinct().count() == 1
+
+
+def test_run_on_the_limit_is_met_and_a_recent_one_open(spark):
+    # Made-up runs that start at the same hour.
+    start, at = dt.datetime(2012, 12, 31, 20), dt.datetime(2013, 1, 1)
+    runs = [(1, "success", start, start + dt.timedelta(hours=4)), (2, "success", start, start + dt.timedelta(hours=4, microseconds=1)),
+            (3, "running", start, None), (4, None, start - dt.timedelta(seconds=1), None), (5, "skipped", start, None), (6, "queued", None, None)]
+    table = spark.createDataFrame([(i, "job", state, a, b, at) for i, state, a, b in runs],
+                                  "run_id long, dag_id string, state string, start_date timestamp, end_date timestamp, polled_at timestamp")
+    [r] = monitoring.job_sla_report(table, at).collect()
+    assert (r.runs, r.met_runs, r.missed_runs, r.open_runs, r.met_percentage, r.max_duration_seconds) == (4, 1, 1, 2, 50.0, 14400.000001)

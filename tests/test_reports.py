@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from hourwise.jobs import reports as jobs
@@ -31,6 +33,8 @@ CASES = [
     ("weather_conditions", reports.WEATHER_CONDITIONS_SQL, True),
     ("bi_label_columns", reports.BI_LABEL_COLUMNS_SQL, False),
     ("verify_load_summary", reports.VERIFY_LOAD_SUMMARY_SQL, False),
+    ("demand_decomposition", reports.DEMAND_DECOMPOSITION_SQL, True),
+    ("year_over_year_growth", reports.YEAR_OVER_YEAR_GROWTH_SQL, True),
 ]
 
 
@@ -50,3 +54,16 @@ def test_load_preview_takes_smallest_instants(spark, odd_dir):
 
 def test_table_row_counts(spark, odd_dir):
     assert_same(jobs.table_row_counts(spark, odd_dir), reports.TABLE_ROW_COUNTS_SQL, odd_dir)
+
+
+def test_decomposition_skips_absent_days(spark):
+    # Made up: a week's gap between two runs of days, and one day far above the others.
+    days = [(dt.date(2012, 1, 1) + dt.timedelta(d), 10 if d != 5 else 1000, 1) for d in (*range(10), *range(17, 40))]
+    rows = reports.demand_decomposition(spark.createDataFrame(days, "date date, total_rentals long, weather_id int")).collect()
+    totals = {day: total for day, total, _ in days}
+    assert [r.date for r in rows] == sorted(totals)
+    for r in rows:
+        near = [totals[d] for d in (r.date + dt.timedelta(k) for k in range(-3, 4)) if d in totals]
+        assert r.trend == pytest.approx(sum(near) / len(near))
+        assert r.trend + r.seasonal + r.residual == pytest.approx(r.total_rentals)
+    assert dt.date(2012, 1, 6) in [r.date for r in rows if r.is_event]
