@@ -1,9 +1,10 @@
 """Vectorised 64-bit names for the words and word windows of many texts at once.
 
-A word's name is a polynomial in its bytes, modulo 2**64, with a random odd base and a random
-coefficient for each byte, so the names of all words come from one running sum.  The name of n
-words combines the names of the two halves.  Equal windows have equal names; different windows share
-a name about once in 2**64 pairs, so names that decide a result are used in pairs (128 bits).
+A word's name is a sum over its bytes, modulo 2**64: a random coefficient for the byte times one for its
+place in the word.  So the names of all words come from one running sum, and no pattern of letters makes
+different words alike.  The name of n words combines the names of the two halves.  Equal windows have equal
+names; different windows share a name about once in 2**64 pairs, so where names decide a result, a `second`
+name is compared as well.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ import pyarrow as pa
 
 CHUNK = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_BASE = 0xD6E8FEB86659FD93
 _BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: dict[int, np.ndarray] = {}
+_places = np.zeros(0, np.uint64)
 
 
 @dataclass(frozen=True)
@@ -43,13 +43,15 @@ PLAIN = alphabet(bytes(b for b in range(256) if b != 32 and not 9 <= b <= 13), f
 FOLDED = alphabet(bytes(b for b in range(256) if b >= 128 or chr(b).isalnum()), fold_case=True)
 
 
-def _power(base: int, count: int) -> np.ndarray:
-    have = _powers.get(base)
-    if have is None or len(have) < count:
-        have = np.cumprod(np.r_[np.uint64(1), np.full(max(count, CHUNK) * 5 // 4, base, np.uint64)])
-        if count <= 2 * CHUNK:
-            _powers[base] = have
-    return have
+def _place_coefficients(count: int) -> np.ndarray:
+    """A random odd coefficient for each of the first ``count`` places in a word, the same in every process."""
+    global _places
+    if len(_places) >= count:
+        return _places
+    made = mix(mix(np.arange(1, max(count, 1024) * 5 // 4, dtype=np.uint64) * _MIX)) | np.uint64(1)
+    if count <= 2 * CHUNK:
+        _places = made
+    return made
 
 
 def mix(names: np.ndarray) -> np.ndarray:
@@ -92,21 +94,20 @@ def name_words(data: np.ndarray, offsets: np.ndarray, letters: Alphabet, prefixe
     ends[1:] = inside
     ends[1:-1] &= ~inside[1:] | begins[1:]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(ends)
-    inverse = pow(_BASE, -1, 1 << 64)
     names, parts = np.empty(len(starts), np.uint64), [np.zeros(len(starts), np.uint64) for _ in prefixes]
     word = 0
     while word < len(starts):
         # The words that begin within the next chunk of bytes.
         last = max(word + 1, int(np.searchsorted(starts, starts[word] + CHUNK)))
         low, high = starts[word], ends[last - 1]
-        sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(letters.coefficients[data[low:high]] * _power(_BASE, high - low)[:high - low], out=sums[1:])
         s, e = starts[word:last] - low, ends[word:last] - low
-        back = _power(inverse, high - low + 1)[s]
-        names[word:last] = mix((sums[e] - sums[s]) * back + (e - s).astype(np.uint64))
+        place = np.arange(high - low) - np.repeat(s, np.diff(s, append=high - low))
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(letters.coefficients[data[low:high]] * _place_coefficients(int(place.max()) + 1)[place], out=sums[1:])
+        names[word:last] = mix(sums[e] - sums[s] + (e - s).astype(np.uint64))
         for length, part in zip(prefixes, parts):
             enough = e - s >= length
-            part[word:last][enough] = mix((sums[s[enough] + length] - sums[s[enough]]) * back[enough] + np.uint64(length << 32))
+            part[word:last][enough] = mix(sums[s[enough] + length] - sums[s[enough]] + np.uint64(length << 32))
         word = last
     return Words(names, starts, ends, np.searchsorted(starts, offsets), parts)
 
@@ -116,6 +117,16 @@ def join_names(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(0xA0761D6478BD642F) + (right ^ np.uint64(0xE7037ED1A0B428DB)))
 
 
+def second(names: np.ndarray) -> np.ndarray:
+    """Other names for the same things; what is combined from them is independent of the first names."""
+    return mix(names * np.uint64(0xE7037ED1A0B428DB) + np.uint64(0x8EBC6AF09C88C6E3))
+
+
+def short(names: np.ndarray) -> np.ndarray:
+    """The upper half of each name."""
+    return (names >> np.uint64(32)).astype(np.uint32)
+
+
 def window_names(names: np.ndarray, length: int) -> np.ndarray:
     """Names of all windows of ``length`` neighbours, by doubling."""
     if len(names) < length:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from hourwise.llm.arrow import slices
 
+PLACES = 1 << 32
 NOTES = "part int, note binary"
 RECORDS = "receiver int, part int, records binary, note binary"
 
@@ -43,6 +44,20 @@ def parts(docs: DataFrame, key: str, notes: DataFrame | None = None) -> DataFram
     return rows.repartitionById(count, F.col("part")).sortWithinPartitions("part", F.col("note").isNull(), "_key", "text")
 
 
+def check_places(count: int) -> None:
+    """Raise an error if a part has more places than positions can name."""
+    if count > PLACES:
+        raise ValueError("a part of the documents is too large; raise spark.sql.shuffle.partitions")
+
+
+def unlike(names: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """Marks on the first of the records with equal names, and on those that only look like it."""
+    _, first, inverse = np.unique(names, return_index=True, return_inverse=True)
+    marks = checks != checks[first][inverse]
+    marks[first] = True
+    return marks
+
+
 def read_parts(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[tuple[int, np.ndarray, pa.RecordBatch]]:
     """Part, its notes (an array of ``dtype``) and documents, for each batch of documents in `parts`."""
     part, notes, held = None, None, []

@@ -12,7 +12,7 @@ by at least ``window - 12`` equal words.
 2. Extend: name all windows that hold an anchor left over, and find the earliest of equal ones.
 3. Remove the words of the others.
 
-Names are 64-bit hashes.  Defined results for unusual input: null and empty texts have no words;
+Anchors are compared by 64-bit hashes, and windows, which decide what goes, by 96 bits.  Defined results for unusual input: null and empty texts have no words;
 repeated rows of one key count as earlier and later text of the same document; an empty table gives an
 empty result.
 """
@@ -27,15 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.llm.hashing import PLAIN, Words, name_words, texts_of, whole, window_names
-from hourwise.llm.packed import RECORDS, parts, read_parts, send, settle, shares
+from hourwise.llm.hashing import PLAIN, Words, name_words, second, short, texts_of, whole, window_names
+from hourwise.llm.packed import RECORDS, check_places, parts, read_parts, send, settle, shares, unlike
 from hourwise.llm.storage import stored
 
 WINDOW_WORDS = 20
 PERIOD, COVER = 13, (0, 1, 3, 9)
 PLACE = np.dtype("<u4")
 ANCHOR = np.dtype([("name", "<u8"), ("at", "<u4")])
-WINDOW = np.dtype([("name", "<u8"), ("key", "<i8"), ("at", "<u4")])
+WINDOW = np.dtype([("name", "<u8"), ("check", "<u4"), ("key", "<i8"), ("at", "<u4")])
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, pa.RecordBatch, Words, int]]:
@@ -45,6 +45,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray,
         if at != part:
             part, before = at, 0
         words = name_words(*texts_of(batch.column("text")), PLAIN)
+        check_places(before + len(words.names))
         yield part, notes, batch, words, before
         before += len(words.names)
 
@@ -96,10 +97,11 @@ def _windows(docs: DataFrame, key: str, window: int, anchors: DataFrame) -> Data
             live = np.r_[0, np.cumsum(_within(notes, before, len(words.names)))]
             starts = np.arange(len(names))
             at = np.flatnonzero((live[starts + PERIOD] > live[starts]) & whole(words.first, window, len(names)))
-            _, first = np.unique(names[at], return_index=True)
-            sent, later = at[first], np.delete(at, first)
+            checks = short(window_names(second(words.names), window)[at])
+            new = unlike(names[at], checks)
+            sent, later = at[new], at[~new]
             records = np.empty(len(sent), WINDOW)
-            records["name"], records["at"] = names[sent], sent + before
+            records["name"], records["check"], records["at"] = names[sent], checks[new], sent + before
             records["key"] = batch.column("_key").to_numpy()[np.searchsorted(words.first, sent, "right") - 1]
             yield send(part, count, names[sent], records, (later + before).astype(PLACE))
 
@@ -108,8 +110,8 @@ def _windows(docs: DataFrame, key: str, window: int, anchors: DataFrame) -> Data
 
 def later_places(records: np.ndarray, from_parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All but the earliest of the records with equal names."""
-    order = np.lexsort((records["at"], records["key"], records["name"]))
-    found = order[1:][np.diff(records["name"][order]) == 0]
+    order = np.lexsort((records["at"], records["key"], records["check"], records["name"]))
+    found = order[1:][(np.diff(records["name"][order]) == 0) & (np.diff(records["check"][order]) == 0)]
     return from_parts[found], records["at"][found]
 
 

@@ -31,8 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.llm.hashing import PLAIN, join_names, mix, texts_of
-from hourwise.llm.packed import RECORDS, parts, read_parts, send, settle, shares
+from hourwise.llm.hashing import PLAIN, join_names, mix, second, short, texts_of
+from hourwise.llm.packed import RECORDS, check_places, parts, read_parts, send, settle, shares, unlike
 from hourwise.llm.passages import WINDOW as STRING
 from hourwise.llm.passages import later_places
 from hourwise.llm.storage import stored
@@ -89,6 +89,7 @@ def _bytes(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[tuple
         if at != part:
             part, before = at, 0
         data, offsets = texts_of(batch.column("text"))
+        check_places(before + len(data))
         yield part, notes, batch, data, offsets, before
         before += len(data)
 
@@ -160,20 +161,21 @@ def _strings(docs: DataFrame, key: str, length: int, runs: DataFrame) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, notes, batch, data, offsets, before in _bytes(batches, NOTE):
-            keys, names, records = batch.column("_key").to_numpy(), [], []
+            keys, records = batch.column("_key").to_numpy(), []
             look = _places(notes[notes["repeated"] == 0], before, len(data))
             for a, b in _chunks(offsets, length):
                 at = np.flatnonzero(look[a:b - length + 1])
                 if len(at):
-                    names.append(_ranks(_first_ranks(data[a:b]), at, length))
+                    ranks = _first_ranks(data[a:b])
                     records.append(np.empty(len(at), STRING))
-                    records[-1]["name"], records[-1]["at"] = names[-1], at + a + before
+                    records[-1]["name"], records[-1]["at"] = _ranks(ranks, at, length), at + a + before
+                    records[-1]["check"] = short(_ranks(second(ranks), at, length))
                     records[-1]["key"] = keys[np.searchsorted(offsets, a, "right") - 1]
             strings = _joined(records, STRING)
-            _, first = np.unique(strings["name"], return_index=True)
+            new = unlike(strings["name"], strings["check"])
             copied = notes[(notes["repeated"] == 1) & (notes["at"] >= before) & (notes["at"] < before + len(data))]
-            yield send(part, count, strings["name"][first], strings[first],
-                       np.r_[copied, _notes(np.delete(strings, first), True)])
+            yield send(part, count, strings["name"][new], strings[new],
+                       np.r_[copied, _notes(strings[~new], True)])
 
     def compare(records: np.ndarray, from_parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         to, at = later_places(records, from_parts)

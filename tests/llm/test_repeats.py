@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from hourwise.llm import passages, substrings
+from hourwise.llm import decontamination, packed, passages, substrings
 from tests.llm.conftest import by_key
 
 
@@ -44,6 +44,27 @@ def test_strings_match_brute_force(docs, texts, length):
         assert bytes(row.kept) == bytes(b for b, g in zip(data, gone) if not g)
 
 
+def _patterned(length, turned):
+    """A made-up word whose letters follow the parity of the ones in their places."""
+    return "".join("ab"[(i.bit_count() + turned) % 2] for i in range(length))
+
+
+@pytest.mark.parametrize("length", [1024, 4096])
+def test_patterned_words_stay_apart(spark, length):
+    others = " ".join(f"w{i}" for i in range(19))
+    rows = [(1, f"{_patterned(length, 0)} {others}"), (2, f"{_patterned(length, 1)} {others}")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.n_removed for r in passages.without_repeats(table).collect()] == [0, 0]
+    items = spark.createDataFrame([("x", " ".join(rows[0][1].split()[:10]))], "item_id string, text string")
+    found = by_key(decontamination.benchmark_hits(table, items))
+    assert found[1]["items"] == ["x"] and found[2]["items"] == []
+
+
+def test_too_many_places_are_refused():
+    with pytest.raises(ValueError):
+        packed.check_places((1 << 32) + 1)
+
+
 def test_long_text_is_cut_without_loss(spark):
     rng = np.random.default_rng(1)
     long = bytes(rng.integers(97, 123, 700_000, dtype=np.uint8)).decode()
