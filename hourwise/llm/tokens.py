@@ -39,6 +39,7 @@ from hourwise.llm.storage import stored
 MAGIC = b"TOKENID1"
 BLOCK_IDS = 1 << 16
 CACHED_PIECES = 1_000_000
+TOGETHER = 256
 MANIFEST = "path string, first_key long, n_docs long, n_ids long"
 
 _encoders: dict[str, Callable[[list[str]], list[bytes]]] = {}
@@ -74,7 +75,7 @@ def _encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     tokenizer = Tokenizer.from_file(path)
 
     def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     with open(path) as file:
         spec = json.load(file)
@@ -86,6 +87,22 @@ def _encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     # A byte-level tokenizer never joins what a space before a non-space parts, so texts are encoded
     # piece by piece, each piece once as long as it is remembered.
     known: dict[str, bytes] = {}
+    spaced = np.zeros(1 + max(tokenizer.get_vocab(with_added_tokens=True).values()), bool)
+    spaced[[i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token.startswith("Ġ")]] = True
+
+    def remember(pieces: list[str]) -> None:
+        """Encode many pieces as one text; a token that begins with a space begins the next piece."""
+        single = [p for p in pieces if " " in p]
+        plain = [p for p in pieces if " " not in p]
+        groups = [plain[i:i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+        for group, ids in zip(groups, encode([" " + " ".join(group) for group in groups])):
+            at = (4 * np.flatnonzero(spaced[np.frombuffer(ids, "<u4")])).tolist()
+            if len(at) == len(group) and at[0] == 0:
+                known.update(zip(group, map(ids.__getitem__, map(slice, at, [*at[1:], len(ids)]))))
+            else:  # a piece holds one of the vocabulary's special tokens
+                single += group
+        known.update(zip(single, encode([" " + piece for piece in single])))
+
     uneven, parting = re.compile(r" (?:\s|$)"), re.compile(r" (?=\S)")
 
     def encode_pieces(texts: list[str]) -> list[bytes]:
@@ -94,8 +111,7 @@ def _encoder(path: str) -> Callable[[list[str]], list[bytes]]:
         if len(known) > CACHED_PIECES:
             known.clear()
         rest = [p[1:] for p in parts]
-        new = list(set(chain.from_iterable(rest)).difference(known))
-        known.update(zip(new, encode([" " + piece for piece in new])))
+        remember(list(set(chain.from_iterable(rest)).difference(known)))
         return [first + b"".join(map(known.__getitem__, p)) for first, p in zip(firsts, rest)]
 
     _encoders[path] = encode_pieces

@@ -9,9 +9,10 @@ every term of the examples, so a document has evidence as soon as it shares one
 Terms whose use depends on the label, by a likelihood-ratio test over the sample, weigh more.  How many
 documents use a term is counted over all documents.
 
-The search compares a document with all examples.  The most frequent terms are looked up in a table, for
-many documents at once by a matrix product, the others in lists of the examples that use them.  The
-result is exact.
+The search compares a document with all examples through an inverted index.  The most frequent terms are
+looked up in a table, for many documents at once by a matrix product, the others in lists of the examples that
+use them.  No block of examples is skipped by its maxima: with so few examples nearly every block holds a near
+one for some document.  The result is exact, up to the rounding of weights to 32 bits.
 
 What the driver gathers and sends to the executors are the terms of at most about ``sample_rows``
 examples.  Defined results for unusual input: a document that shares no term with an example, such as a
@@ -134,15 +135,19 @@ class ExampleIndex:
     @classmethod
     def build(cls, terms: np.ndarray, weights: np.ndarray, ends: np.ndarray, n_terms: int, frequent: int = FREQUENT) -> ExampleIndex:
         """Index the vectors whose ``terms`` and ``weights`` begin at ``ends``, with the end at last."""
-        examples = np.repeat(np.arange(len(ends) - 1, dtype=np.int32), np.diff(ends))
+        kind = np.min_scalar_type(len(ends))
+        examples, n_examples = np.repeat(np.arange(len(ends) - 1, dtype=kind), np.diff(ends)), len(ends) - 1
         columns = np.full(n_terms, -1, np.int32)
         most = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:frequent]
         columns[most] = np.arange(len(most))
-        table, tabled = np.zeros((len(ends) - 1, len(most)), np.float32), columns[terms] >= 0
-        table[examples[tabled], columns[terms[tabled]]] = weights[tabled]
-        examples, terms, weights = examples[~tabled], terms[~tabled], weights[~tabled]
+        table, at = np.zeros((n_examples, len(most)), np.float32), columns[terms]
+        tabled = at >= 0
+        table[examples[tabled], at[tabled]] = weights[tabled]
+        del at
+        examples, terms, weights = examples[~tabled], terms[~tabled], weights[~tabled].astype(np.float32)
         order = np.argsort(terms, kind="stable")
-        return cls(examples[order].astype(np.int64), weights[order], np.searchsorted(terms[order], np.arange(n_terms + 1)), columns, table)
+        starts = np.r_[0, np.cumsum(np.bincount(terms, minlength=n_terms))]
+        return cls(examples[order], weights[order], starts, columns, table)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, ends: np.ndarray, count: int,
                 leave_out: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -221,7 +226,13 @@ class Scorer:
 
     @cached_property
     def index(self) -> ExampleIndex:
-        return ExampleIndex.build(self.terms, _unit(self.terms, self.times, self.ends, self.weights), self.ends, len(self.vocabulary))
+        # A few examples at a time, as each step of the scaling takes a number of 64 bits per term.
+        weights = np.empty(len(self.terms), np.float32)
+        for first in range(0, len(self.ends) - 1, TOGETHER):
+            ends = self.ends[first:first + TOGETHER + 1]
+            part = slice(ends[0], ends[-1])
+            weights[part] = _unit(self.terms[part], self.times[part], ends - ends[0], self.weights)
+        return ExampleIndex.build(self.terms, weights, self.ends, len(self.vocabulary))
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in self.__dict__.items() if name != "index"}
