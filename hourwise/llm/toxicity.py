@@ -24,7 +24,7 @@ with no usable labels every score is 0.5; an empty table gives an empty result.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -48,6 +48,8 @@ TELLING = 10
 # So many of the most frequent terms have a column in a table, and so many documents are compared with it at once.
 FREQUENT = 1024
 TOGETHER = 256
+# The terms of a text take many times its size.
+BATCH_BYTES = 1 << 20
 
 
 def _terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +63,7 @@ def _terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _example_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """All terms in ``examples`` (``text``, ``label``), sorted, and how much each weighs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=BATCH_BYTES):
             terms, rows = _terms(batch)
             order = np.lexsort((rows, terms))
             terms, rows = terms[order], rows[order]
@@ -110,7 +112,7 @@ def _vectors(batch: pa.RecordBatch, vocabulary: np.ndarray) -> tuple[np.ndarray,
 def _example_vectors(examples: DataFrame, vocabulary: np.ndarray) -> pa.Table:
     """Per example, its key and label, the places in ``vocabulary`` of its terms, and how often it uses them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=BATCH_BYTES):
             terms, times, ends = _vectors(batch, vocabulary)
             ends = pa.array(ends.astype(np.int32))
             yield pa.RecordBatch.from_arrays(
@@ -133,21 +135,34 @@ class ExampleIndex:
     table: np.ndarray  # by example and column
 
     @classmethod
-    def build(cls, terms: np.ndarray, weights: np.ndarray, ends: np.ndarray, n_terms: int, frequent: int = FREQUENT) -> ExampleIndex:
-        """Index the vectors whose ``terms`` and ``weights`` begin at ``ends``, with the end at last."""
-        kind = np.min_scalar_type(len(ends))
-        examples, n_examples = np.repeat(np.arange(len(ends) - 1, dtype=kind), np.diff(ends)), len(ends) - 1
+    def build(cls, terms: np.ndarray, weigh: Callable[[slice, np.ndarray], np.ndarray], ends: np.ndarray, n_terms: int,
+              frequent: int = FREQUENT) -> ExampleIndex:
+        """Index the vectors whose ``terms`` begin at ``ends``, with the end at last.
+
+        ``weigh`` gives the weights of a slice of ``terms``, for the vectors that begin there.  A few vectors are filed
+        at a time, each at the next free places of its terms' lists, so that little is held beside the index.
+        """
+        uses = np.bincount(terms, minlength=n_terms)
         columns = np.full(n_terms, -1, np.int32)
-        most = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:frequent]
+        most = np.argsort(-uses, kind="stable")[:frequent]
         columns[most] = np.arange(len(most))
-        table, at = np.zeros((n_examples, len(most)), np.float32), columns[terms]
-        tabled = at >= 0
-        table[examples[tabled], at[tabled]] = weights[tabled]
-        del at
-        examples, terms, weights = examples[~tabled], terms[~tabled], weights[~tabled].astype(np.float32)
-        order = np.argsort(terms, kind="stable")
-        starts = np.r_[0, np.cumsum(np.bincount(terms, minlength=n_terms))]
-        return cls(examples[order], weights[order], starts, columns, table)
+        uses[most] = 0
+        starts = np.r_[0, np.cumsum(uses)]
+        free, table = starts[:-1].copy(), np.zeros((len(ends) - 1, len(most)), np.float32)
+        examples, weights = np.empty(starts[-1], np.min_scalar_type(len(ends))), np.empty(starts[-1], np.float32)
+        for first in range(0, len(ends) - 1, TOGETHER):
+            own = ends[first:first + TOGETHER + 1]
+            part = slice(own[0], own[-1])
+            order = np.argsort(terms[part], kind="stable")
+            example, term = np.repeat(np.arange(first, first + len(own) - 1), np.diff(own))[order], terms[part][order]
+            weight, column = weigh(part, own - own[0])[order], columns[term]
+            tabled = column >= 0
+            table[example[tabled], column[tabled]] = weight[tabled]
+            example, term, weight = example[~tabled], term[~tabled], weight[~tabled]
+            place = free[term] + np.arange(len(term)) - np.searchsorted(term, term)
+            examples[place], weights[place] = example, weight
+            free[term] = place + 1  # the last one of each term counts
+        return cls(examples, weights, starts, columns, table)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, ends: np.ndarray, count: int,
                 leave_out: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -226,13 +241,8 @@ class Scorer:
 
     @cached_property
     def index(self) -> ExampleIndex:
-        # A few examples at a time, as each step of the scaling takes a number of 64 bits per term.
-        weights = np.empty(len(self.terms), np.float32)
-        for first in range(0, len(self.ends) - 1, TOGETHER):
-            ends = self.ends[first:first + TOGETHER + 1]
-            part = slice(ends[0], ends[-1])
-            weights[part] = _unit(self.terms[part], self.times[part], ends - ends[0], self.weights)
-        return ExampleIndex.build(self.terms, weights, self.ends, len(self.vocabulary))
+        return ExampleIndex.build(self.terms, lambda part, ends: _unit(self.terms[part], self.times[part], ends, self.weights),
+                                  self.ends, len(self.vocabulary))
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in self.__dict__.items() if name != "index"}
@@ -254,7 +264,9 @@ class Scorer:
     def score(self, terms: np.ndarray, times: np.ndarray, ends: np.ndarray,
               steps: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
         """For each document, the calibrated score, the nearest examples and their cosines."""
-        for found, cosines in self.index.nearest(terms, _unit(terms, times, ends, self.weights), ends, NEAREST):
+        index = self.index
+        self.terms = self.times = np.zeros(0, np.int32)  # the index has them, and no example is left out any more
+        for found, cosines in index.nearest(terms, _unit(terms, times, ends, self.weights), ends, NEAREST):
             raw = self.votes(found, cosines)
             if len(found):
                 raw = float(steps[1][max(0, np.searchsorted(steps[0], round(raw, 6), "right") - 1)])
@@ -274,7 +286,7 @@ def _rarity(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(size + 1, np.int64)  # the last one counts the documents
-        for batch in slices(batches):
+        for batch in slices(batches, limit=BATCH_BYTES):
             uses[:size] += np.bincount(_vectors(batch, vocabulary)[0], minlength=size)
             uses[size] += batch.num_rows
         used = np.flatnonzero(uses)
@@ -331,7 +343,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", labe
     steps = _calibration(spark, scorer, fitted.labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=BATCH_BYTES):
             terms, times, ends = _vectors(batch, scorer.value.vocabulary)
             known: dict[tuple[bytes, bytes], int] = {}  # documents that use the same terms score alike
             same = np.array([known.setdefault((terms[a:b].tobytes(), times[a:b].tobytes()), len(known)) for a, b in zip(ends, ends[1:])])

@@ -155,7 +155,8 @@ def test_nearest_examples_are_exact(frequent):
     dense = np.zeros((500, 40))
     for row, (terms, weights) in zip(dense, vectors):
         row[terms] = weights
-    index = toxicity.ExampleIndex.build(np.concatenate([t for t, _ in vectors]), np.concatenate([w for _, w in vectors]),
+    weights = np.concatenate([w for _, w in vectors])
+    index = toxicity.ExampleIndex.build(np.concatenate([t for t, _ in vectors]), lambda part, ends: weights[part],
                                         np.cumsum([0, *(len(t) for t, _ in vectors)]), 40, frequent)
     for terms, weights in vectors[:60]:
         cosines = dense[:, terms] @ weights
