@@ -38,7 +38,7 @@ from hourwise.llm.storage import stored
 
 MAGIC = b"TOKENID1"
 BLOCK_IDS = 1 << 16
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 500_000
 TOGETHER = 256
 MANIFEST = "path string, first_key long, n_docs long, n_ids long"
 
@@ -87,6 +87,7 @@ def _encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     # A byte-level tokenizer never joins what a space before a non-space parts, so texts are encoded
     # piece by piece, each piece once as long as it is remembered.
     known: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
     spaced = np.zeros(1 + max(tokenizer.get_vocab(with_added_tokens=True).values()), bool)
     spaced[[i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token.startswith("Ġ")]] = True
 
@@ -108,10 +109,16 @@ def _encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     def encode_pieces(texts: list[str]) -> list[bytes]:
         parts = [parting.split(t) if uneven.search(t) else t.split(" ") for t in texts]
         firsts = encode([p[0] for p in parts])
-        if len(known) > CACHED_PIECES:
+        if len(known) > CACHED_PIECES // 2:
+            # Pieces that are used again come back from the older half, the others go with it.
+            older.clear()
+            older.update(known)
             known.clear()
         rest = [p[1:] for p in parts]
-        remember(list(set(chain.from_iterable(rest)).difference(known)))
+        new = set(chain.from_iterable(rest)).difference(known)
+        again = new.intersection(older)
+        known.update(zip(again, map(older.pop, again)))
+        remember(list(new - again))
         return [first + b"".join(map(known.__getitem__, p)) for first, p in zip(firsts, rest)]
 
     _encoders[path] = encode_pieces
