@@ -78,7 +78,7 @@ def failed_run_alerts(runs: DataFrame, as_of, hours: float = 24.0) -> DataFrame:
 def threshold_breaches(samples: DataFrame, limits: DataFrame) -> DataFrame:
     """Readings strictly above their resource's limit; NULL usage never breaches.
 
-    The limits table is broadcast after its row count is checked.
+    The limits are stored first, so Spark knows their size and broadcasts them if they are small.
     """
     lookup = materialize(limits.select("resource", "threshold"))
     return samples.join(lookup, "resource", "inner").where(F.col("usage") > F.col("threshold")).select(

@@ -23,7 +23,7 @@ from hourwise.plans import data_tests, loads, models, reports
 from hourwise.schema import RAW_TABLE_SCHEMA
 from hourwise.sources import feed
 from hourwise.sources.sinks import export_csv
-from hourwise.sources.tables import overwrite_table, path_exists
+from hourwise.sources.tables import overwrite_table, path_exists, read_path
 
 REPORT_SCHEMA = "step string, status string, rows bigint, detail string"
 
@@ -151,10 +151,11 @@ def daily_elt(
     overwrite_table(models.dim_weather(stg), warehouse.dim)
     overwrite_table(models.fact_hourly_rentals(stg), warehouse.fact)
 
-    # Data tests, with the offending rows kept for inspection.
-    results = materialize(data_tests.run_data_tests(raw))
+    # Data tests of the tables as they were written, with the offending rows kept for inspection.
+    written = {"dim": read_path(spark, warehouse.dim), "fact": read_path(spark, warehouse.fact)}
+    results = materialize(data_tests.run_data_tests(raw, written))
     failed_tests = results.where(~F.col("passed")).count()
-    data_tests.store_failures(data_tests.test_failures(raw), warehouse.failures)
+    data_tests.store_failures(data_tests.test_failures(raw, written), warehouse.failures)
 
     report = (
         _step(spark, "validate", "ok", new_files.count(), f"{rejected.count()} files failed the gate")

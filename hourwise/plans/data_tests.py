@@ -118,8 +118,18 @@ def _ordered(df: DataFrame) -> DataFrame:
     return df.join(positions, ["relation", "column_name", "test"]).orderBy("position").drop("position")
 
 
-def run_data_tests(raw: DataFrame) -> DataFrame:
-    """One row per data test: relation, column, test, failures and whether it passed."""
+def _stored_relations(raw: DataFrame, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {"raw": raw, "staging": models.stage_rentals(raw), **stored}
+
+
+def run_data_tests(raw: DataFrame, stored: dict[str, DataFrame] | None = None) -> DataFrame:
+    """One row per data test: relation, column, test, failures and whether it passed.
+
+    ``stored`` has the written ``dim`` and ``fact``, which are then tested as they are.  Without it, the
+    models are tested as ``raw`` would build them.
+    """
+    if stored:
+        return _ordered(C.run_checks(_stored_relations(raw, stored), rental_checks()))
     wide, mapped, mapping_df = _shared_rows(raw)
     row_level = _remap(C.run_checks({"rows": wide}, mapped), mapping_df)
     relations, others, shared = _dim_and_unique(raw)
@@ -127,8 +137,10 @@ def run_data_tests(raw: DataFrame) -> DataFrame:
     return _ordered(row_level.select(*rest.columns).unionByName(rest))
 
 
-def test_failures(raw: DataFrame) -> DataFrame:
-    """The offending values and rows of each failing data test."""
+def test_failures(raw: DataFrame, stored: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The offending values and rows of each failing data test; ``stored`` as in `run_data_tests`."""
+    if stored:
+        return C.check_failures(_stored_relations(raw, stored), rental_checks())
     wide, mapped, mapping_df = _shared_rows(raw)
     row_level = _remap(C.check_failures({"rows": wide}, mapped), mapping_df)
     relations, others, shared = _dim_and_unique(raw)

@@ -29,6 +29,8 @@ from hourwise.sources.tables import append_to_table, ensure_table, overwrite_tab
 
 RAW_NAMES = feed.RAW_NAMES
 EXPECTED_FIELDS = len(RAW_FIELDS)
+# The type of integers beyond 64 bits.
+LONG_INTEGER = "decimal(38,0)"
 
 
 def _raw_rows(records: DataFrame, loaded_at) -> DataFrame:
@@ -236,8 +238,8 @@ def load_reconciliation(feed_lines: DataFrame, raw: DataFrame) -> DataFrame:
 def inferred_types(feed_lines: DataFrame) -> DataFrame:
     """``(column_name, inferred_type, non_null)`` per raw column, from the field texts.
 
-    A column is ``int`` or ``bigint`` when every non-NULL text is an integer that fits,
-    else ``double`` when all are decimal numbers, else ``date`` when all are ISO dates,
+    A column is ``int``, ``bigint`` or ``decimal(38,0)`` when every non-NULL text is an integer that
+    fits, ``string`` when all are integers but some have more digits, else ``double`` when all are decimal numbers, else ``date`` when all are ISO dates,
     else ``string``.  Null tokens are ignored.  One aggregation over the records.
     """
     fields = feed.record_fields(feed.split_feed(feed_lines)[1])
@@ -248,6 +250,8 @@ def inferred_types(feed_lines: DataFrame) -> DataFrame:
             F.count(t).alias(f"n{i}"),
             F.count_if(P.parse_integer(t, "bigint").isNotNull()).alias(f"int{i}"),
             F.count_if(P.parse_integer(t, "int").isNotNull()).alias(f"fits{i}"),
+            F.count_if(P.parse_integer(t, LONG_INTEGER).isNotNull()).alias(f"long{i}"),
+            F.count_if(t.rlike(P.INTEGER_PATTERN)).alias(f"digits{i}"),
             F.count_if(t.rlike(P.DOUBLE_PATTERN)).alias(f"double{i}"),
             F.count_if(P.parse_iso_date(t).isNotNull()).alias(f"date{i}"),
         ]
@@ -259,6 +263,8 @@ def inferred_types(feed_lines: DataFrame) -> DataFrame:
             F.when(n == 0, "string")
             .when(F.col(f"fits{i}") == n, "int")
             .when(F.col(f"int{i}") == n, "bigint")
+            .when(F.col(f"long{i}") == n, LONG_INTEGER)
+            .when(F.col(f"digits{i}") == n, "string")
             .when(F.col(f"double{i}") == n, "double")
             .when(F.col(f"date{i}") == n, "date")
             .otherwise("string")
@@ -276,7 +282,7 @@ def read_with_inferred_types(feed_lines: DataFrame) -> DataFrame:
     for i, name in enumerate(RAW_NAMES):
         t = feed.text_at(i)
         kind = types[name]
-        if kind in ("int", "bigint"):
+        if kind in ("int", "bigint", LONG_INTEGER):
             value = P.parse_integer(t, kind)
         elif kind == "double":
             value = P.parse_double(t)
@@ -342,7 +348,7 @@ def _feed_sql(date_expr: str | None = None) -> str:
             return date_expr.format(t=t) if date_expr else (
                 f"case when regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
                 f"then try_strptime({t}, '%Y-%m-%d')::date end")
-        if kind in ("int", "bigint"):
+        if kind in ("int", "bigint", LONG_INTEGER):
             return (f"case when regexp_full_match({t}, '-?[0-9]+(\\.0*)?') "
                     f"then try_cast(regexp_extract({t}, '^(-?[0-9]+)', 1) as {kind}) end")
         return (f"case when regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "

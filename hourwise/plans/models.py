@@ -108,8 +108,8 @@ def fact_with_load_time(raw: DataFrame) -> DataFrame:
 def join_weather(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Fact rows with their weather label and means; rows with a NULL code drop out.
 
-    The dimension has one row per weather code.  It is broadcast after its row count is
-    checked, so the fact is never shuffled on the heavily skewed weather code.
+    The dimension has one row per weather code.  It is stored first, so that Spark
+    knows its size and broadcasts it, and the fact is never shuffled on the heavily skewed weather code.
     """
     lookup = materialize(dim.select("weather_id", *JOINED_DIM_COLUMNS))
     return fact.join(lookup, "weather_id", "inner").select(*JOINED_COLUMNS)

@@ -67,12 +67,12 @@ def test_r_squared_of_dependent_features(spark, third):
     assert fit.r_squared == pytest.approx(1.0)
 
 
-def test_long_integers_keep_their_values(spark):
-    texts = ["9" * 20, "12345678901234567890"]
+@pytest.mark.parametrize("texts,kind", [(["9" * 20, "12345678901234567891"], "decimal(38,0)"), (["9" * 50, "12345678901234567891"], "string")])
+def test_long_integers_keep_their_values(spark, texts, kind):
     rows = [(0, "f", 1, HEADER)] + [(i + 1, "f", i + 2, RECORD.replace("1,", t + ",", 1)) for i, t in enumerate(texts)]
     lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string")
-    assert loads.inferred_types(lines).where("column_name = 'instant'").first().inferred_type == "double"
-    assert loads.read_with_inferred_types(lines).where(F.col("instant").isNotNull()).count() == 2
+    assert loads.inferred_types(lines).where("column_name = 'instant'").first().inferred_type == kind
+    assert {str(r.instant) for r in loads.read_with_inferred_types(lines).collect()} == set(texts)
 
 
 def test_no_exchange_gathers_a_file(spark, workdir):

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hourwise.jobs import common
 from hourwise.jobs import validation as jobs
-from hourwise.plans import data_tests
+from hourwise.plans import data_tests, models
 from tests.duckdb_compare import assert_same, duck_rows
 
 CASES = [
@@ -87,3 +88,13 @@ def test_missing_columns_and_stamp(spark):
     stamped = stamp_loaded_at(df, "2013-01-01 00:00:00").collect()[0]
     import datetime as dt
     assert stamped.loaded_at == dt.datetime(2013, 1, 1)
+
+
+def test_damaged_tables_fail_their_tests(spark, odd_dir):
+    raw = common.raw_table(spark, odd_dir)
+    stg = models.stage_rentals(raw)
+    built = {"dim": models.dim_weather(stg), "fact": models.fact_hourly_rentals(stg)}
+    found = [{(r.relation, r.column_name, r.test): r.failures for r in data_tests.run_data_tests(raw, tables).collect()}
+             for tables in (None, built, built | {"fact": built["fact"].withColumn("day_name", F.lit("Someday"))})]
+    assert found[0] == found[1]
+    assert {k for k in found[1] if found[1][k] != found[2][k]} == {k for k in found[1] if k[:2] == ("fact", "day_name")}
