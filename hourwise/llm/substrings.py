@@ -1,22 +1,18 @@
-"""Removing repeated byte strings by distributed prefix doubling.
+"""Removing repeated byte strings, found at sampled anchors.
 
 A string of ``length`` bytes is repeated if it also starts at an earlier place: in a document with a
 smaller key, or earlier in the same one.  Every byte in a repeated string goes.
 
-Prefix doubling gives each position a *rank* that equal strings share, first for short strings, then
-for longer ones by pairs of ranks at growing offsets.  Positions whose rank is unique drop out, and the
-doubling ends once ranks span ``length`` bytes.  Two things keep it small:
+Strings are compared by hashes.  Two things keep their number small:
 
-* It starts at few positions.  Of all 32-byte strings within a string of ``length`` bytes, the one with
-  the smallest hash is its *anchor*.  Equal strings have equal anchors, so only the anchors are ranked
-  at first, about one in 35 positions.
-* Neighbouring strings with the same anchor form a *run*.  The ranks of a run's first and last string,
-  as a pair at their offset, rank the whole run.  Runs with equal ranks are copies, and all but the
-  earliest go without a look at their strings.  Single strings are ranked only where an anchor has
-  different runs, which happens where copies begin, end or differ.
+* Of all 32-byte strings within a string of ``length`` bytes, the one with the smallest hash is its *anchor*.
+  Equal strings have equal anchors, so only strings around equal anchors can be copies.  About one position in 35
+  is an anchor.
+* Neighbouring strings with the same anchor form a *run*, which is compared as a whole by the hashes of its first
+  and last string.  Of equal runs, all but the earliest go without a look at their strings.  Single strings
+  are compared only where an anchor has different runs, which happens where copies begin, end or differ.
 
-Spark sorts the ranks, which are 64-bit hashes, so that a pair of ranks becomes a rank in place; no
-round has to send ranks back to the positions they came from.
+Spark deals the runs and strings to tasks by their hashes; within a task, numpy sorts them.
 
 Defined results for unusual input: null and empty texts have no bytes; repeated rows of one key count
 as earlier and later text of the same document; an empty table gives an empty result.
