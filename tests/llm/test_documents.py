@@ -1,4 +1,5 @@
 import collections
+import random
 import re
 
 import numpy as np
@@ -125,6 +126,40 @@ def test_template_lines_are_dropped_but_once(spark):
     assert found[50].text is None and found[51].text == ""
 
 
+def lines_to_drop(texts, min_docs):
+    """The rule for recurring lines, word for word, over a dict of texts: (document, line number) of each to drop."""
+    rows = []
+    for doc, text in texts.items():
+        for at, line in enumerate((text or "").split("\n")):
+            words = WORD.findall(line)
+            shown = ["<*>" if re.search("[0-9]", w) else w for w in words]
+            templated = len(shown) >= 5 and sum(w != "<*>" for w in shown) >= len(shown) / 2
+            if words:
+                rows.append((doc, at, (len(shown), *shown[:3]) if templated else None, tuple(shown if templated else words)))
+    counts = collections.Counter((leaf, at, w) for _, leaf, line in {(d, leaf, line) for d, _, leaf, line in rows} for at, w in enumerate(line))
+    groups = {}
+    for doc, at, leaf, line in rows:
+        shape = line if leaf is None else tuple(
+            w if w != "<*>" and counts[leaf, i, w] >= min_docs else "<*>" for i, w in enumerate(line))
+        if leaf is None or sum(w != "<*>" for w in shape) >= len(shape) / 2:
+            groups.setdefault((leaf, shape), []).append((doc, at, line))
+    return {(doc, at) for members in groups.values() if len({(d, line) for d, _, line in members}) >= min_docs
+            for doc, at, _ in members if doc != min(d for d, _, _ in members)}
+
+
+def test_dropped_lines_follow_the_rule(spark):
+    # Made-up lines from few words, so that leaves, fields and templates coincide by chance.
+    draw = random.Random(5)
+    words = ["page", "<*>", "of", "x1", "22", "the", "a<*>b", "é"]
+    texts = {i: "\n".join(
+        draw.choice(["", " ", "\t"]) + draw.choice([" ", "  ", "\t "]).join(
+            draw.choice(words[:3 + 5 * (k > 3)]) for k in range(draw.choice([0, 1, 4, 5, 6]))) for _ in range(12)) for i in range(40)}
+    texts[40] = None
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = lines_to_drop(texts, 3)
+    assert {(r.doc_id, r.line_no) for r in lines.recurring_lines(docs, min_docs=3).collect()} == expected and expected
+
+
 def test_short_lines_are_dropped_if_they_recur(spark):
     # Made up: a short notice and a line of numbers in all documents, and short lines that differ in a number.
     rows = [(i, f"All rights reserved.\nPage {i}\n1 2 3 4 5 6\n\nend of {chr(97 + i)}") for i in range(6)]
