@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourwise.jobs import common
 from hourwise.operators.joins import materialize
-from hourwise.plans import analysis, forecast, loads
+from hourwise.plans import analysis, forecast, loads, reports, segments
 from hourwise.session import scratch_path
 from hourwise.sources.sinks import export_json
 
@@ -79,3 +79,10 @@ def forecast_hourly_demand(spark: SparkSession, tables_dir: str, first_day="2012
     predictions = materialize(forecast.predict_demand(model, hours.where(later)))
     export_json(forecast.forecast_error(predictions, hours.where(~later)), error_path or scratch_path(spark, "forecast-error"))
     return predictions
+
+
+def demand_segments(spark: SparkSession, tables_dir: str, summary_path: str | None = None) -> DataFrame:
+    """The demand segment of every hour with rentals; hours and mean rentals per segment go to ``summary_path`` as JSON."""
+    hours = materialize(segments.demand_segments(reports.user_behavior(common.fact(spark, tables_dir))))
+    export_json(segments.segment_summary(hours), summary_path or scratch_path(spark, "demand-segments"))
+    return hours

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourwise.jobs import common
-from hourwise.plans import loads
+from hourwise.plans import history, loads, senders
 from hourwise.schema import FEED_FILES_SCHEMA, FEED_LINES_SCHEMA
 from hourwise.session import scratch_path
 from hourwise.sources import feed
@@ -93,6 +93,16 @@ def upsert_feed_into_raw(spark: SparkSession, tables_dir: str, raw_path: str | N
     return common.rebuilt(merged, "rental_hours", raw_path)
 
 
+def snapshot_record_history(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
+    """Add the raw table's record versions to the history kept at ``history_path``; return the history."""
+    return history.update_history(common.raw_table(spark, tables_dir), history_path or scratch_path(spark, "record_history"))
+
+
+def sender_reading_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender and weather reading, its mean beside that of the other senders for the same hours."""
+    return senders.sender_reading_bias(feed_lines(spark, tables_dir), feed_files(spark, tables_dir))
+
+
 def late_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded per UTC day and how many of them came more than a day late."""
     return loads.late_loads(common.raw_table(spark, tables_dir))

@@ -47,6 +47,12 @@ def threshold_breaches(spark: SparkSession, tables_dir: str, alert_log: str | No
     return common.delivered(breaches, "threshold_breaches", alert_log)
 
 
+def resource_incidents(spark: SparkSession, tables_dir: str, alert_log: str | None = None) -> DataFrame:
+    """Overloads of hosts, each from its first reading above the limit to its last; one alert for each."""
+    found = monitoring.resource_incidents(resource_samples(spark, tables_dir), resource_limits(spark, tables_dir))
+    return common.delivered(found, "resource_incidents", alert_log)
+
+
 def latest_resource_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.latest_resource_readings(resource_samples(spark, tables_dir))
 
@@ -105,6 +111,19 @@ THRESHOLD_BREACHES_SQL = """
 select s.*, l.threshold from resource_samples s join resource_limits l using (resource) where s.usage > l.threshold
 """
 
+RESOURCE_INCIDENTS_SQL = """
+with readings as (
+  select host_name, resource, sample_ts, max(usage) as usage, coalesce(max(usage) > any_value(threshold), false) as breach
+  from resource_samples join resource_limits using (resource) where usage is not null group by all),
+numbered as (
+  select *, count(*) filter (where not breach) over (partition by host_name, resource order by sample_ts) as quiet_before,
+         max(sample_ts) over (partition by host_name, resource) as newest
+  from readings)
+select host_name, resource, min(sample_ts) as started_at, max(sample_ts) as ended_at, count(*) as readings,
+       max(usage) as peak_usage, max(sample_ts) = any_value(newest) as is_open
+from numbered where breach group by host_name, resource, quiet_before
+"""
+
 LATEST_RESOURCE_READINGS_SQL = """
 select host_name, resource, arg_max(sample_ts, (sample_ts, usage)) as sample_ts, arg_max(usage, (sample_ts, usage)) as usage
 from resource_samples where usage is not null group by host_name, resource

@@ -7,7 +7,7 @@ large share of the rows costs one partial row per task -- no per-key sort, no wi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwise.functions.temporal import as_timestamp_literal, format_utc, hours_since
@@ -86,6 +86,32 @@ def threshold_breaches(samples: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
+def resource_incidents(samples: DataFrame, limits: DataFrame) -> DataFrame:
+    """Successive readings above the limit merged into one row per incident of a host's resource.
+
+    Readings of one time count once, with their greatest usage.  An incident ends with the next reading that isn't
+    above the limit, so the number of such quiet readings before it tells incidents apart.  That number is counted
+    within each day and added to the sum of the days before, so no task sorts the whole history of a busy host.
+    """
+    series, lookup = ["host_name", "resource"], materialize(limits.select("resource", "threshold"))
+    readings = materialize(
+        samples.where(F.col("usage").isNotNull()).join(lookup, "resource")
+        .groupBy(*series, "sample_ts", F.to_date("sample_ts").alias("day"))
+        .agg(F.max("usage").alias("usage"), F.coalesce(F.max(F.col("usage") > F.col("threshold")), F.lit(False)).alias("breach")))
+    quiet = F.when(F.col("breach"), 0).otherwise(1)
+    days = Window.partitionBy(*series)
+    before = materialize(readings.groupBy(*series, "day").agg(F.sum(quiet).alias("quiet")).select(
+        *series, "day", (F.sum("quiet").over(days.orderBy("day")) - F.col("quiet")).alias("earlier"), F.sum("quiet").over(days).alias("all_quiet")))
+    counted = readings.withColumn("today", F.sum(quiet).over(Window.partitionBy(*series, "day").orderBy("sample_ts"))).where("breach")
+    return (
+        counted.join(before, [*series, "day"])
+        .groupBy(*series, (F.col("earlier") + F.col("today")).alias("quiet_before"), "all_quiet")
+        .agg(F.min("sample_ts").alias("started_at"), F.max("sample_ts").alias("ended_at"), F.count("*").alias("readings"),
+             F.max("usage").alias("peak_usage"))
+        .select(*series, "started_at", "ended_at", "readings", "peak_usage", (F.col("quiet_before") == F.col("all_quiet")).alias("is_open"))
+    )
+
+
 def latest_resource_readings(samples: DataFrame) -> DataFrame:
     """Current reading per host and resource: newest non-NULL usage (greatest on ties)."""
     picked = (

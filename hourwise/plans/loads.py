@@ -16,7 +16,7 @@ readers never see a partly written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.functions import parsing as P
@@ -297,14 +297,17 @@ def read_with_inferred_types(feed_lines: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- keeping raw current
 
 
+def delivery_order(columns: list[str]) -> list[Column]:
+    """What decides between rows of one record: the greatest in this order stands."""
+    first = ["loaded_at", "cnt", "registered", "casual"]
+    return [F.col(c) for c in [*first, *(c for c in columns if c not in first and c != "instant")]]
+
+
 def dedupe_raw(raw: DataFrame) -> DataFrame:
     """One row per record index: latest ``loaded_at`` (NULL earliest), then greatest
     ``cnt``, ``registered``, ``casual`` (NULL lowest).  Exact copies collapse; remaining
     ties are broken by the other columns in table order so the choice is repeatable."""
-    first = ["loaded_at", "cnt", "registered", "casual"]
-    rest = [c for c in raw.columns if c not in first and c != "instant"]
-    order = [F.col(c) for c in first + rest]
-    return latest_per_key(raw.where(F.col("instant").isNotNull()), ["instant"], order)
+    return latest_per_key(raw.where(F.col("instant").isNotNull()), ["instant"], delivery_order(raw.columns))
 
 
 def clean_records(feed_lines: DataFrame, feed_files: DataFrame) -> DataFrame:

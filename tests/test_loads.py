@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourwise.jobs import loads as jobs
-from hourwise.plans import loads
+from hourwise.plans import loads, senders
 from hourwise.sources import feed
 from hourwise.sources.tables import read_path
 from tests.duckdb_compare import assert_same
@@ -24,6 +24,7 @@ CASES = [
     ("dedupe_raw_hours", loads.DEDUPE_RAW_HOURS_SQL),
     ("upsert_feed_into_raw", loads.UPSERT_FEED_INTO_RAW_SQL),
     ("late_loads", loads.LATE_LOADS_SQL),
+    ("sender_reading_bias", senders.SENDER_READING_BIAS_SQL),
     ("sender_feed_quality", loads.SENDER_FEED_QUALITY_SQL),
 ]
 

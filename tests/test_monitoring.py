@@ -12,6 +12,7 @@ CASES = [
     ("run_outcomes", jobs.RUN_OUTCOMES_SQL),
     ("failed_run_alerts", jobs.FAILED_RUN_ALERTS_SQL),
     ("threshold_breaches", jobs.THRESHOLD_BREACHES_SQL),
+    ("resource_incidents", jobs.RESOURCE_INCIDENTS_SQL),
     ("latest_resource_readings", jobs.LATEST_RESOURCE_READINGS_SQL),
     ("freshness_alert", jobs.FRESHNESS_ALERT_SQL),
     ("volume_and_span", jobs.VOLUME_AND_SPAN_SQL),
@@ -63,3 +64,20 @@ def test_run_on_the_limit_is_met_and_a_recent_one_open(spark):
                                   "run_id long, dag_id string, state string, start_date timestamp, end_date timestamp, polled_at timestamp")
     [r] = monitoring.job_sla_report(table, at).collect()
     assert (r.runs, r.met_runs, r.missed_runs, r.open_runs, r.met_percentage, r.max_duration_seconds) == (4, 1, 1, 2, 50.0, 14400.000001)
+
+
+def test_incidents_span_days_and_end_with_a_quiet_reading(spark):
+    # Made-up readings: one overload across midnight with a repeated and a corrected reading, and one still open.
+    hour = lambda n: dt.datetime(2012, 12, 1, 22) + dt.timedelta(hours=n)
+    usages = [(0, 81.0), (1, 90.0), (1, 79.0), (2, 85.0), (2, 85.0), (3, 80.0), (4, None), (30, 99.0), (80, 82.0)]
+    samples = spark.createDataFrame([(hour(n), "h", "cpu_usage", u, hour(n)) for n, u in reversed(usages)],
+                                    "sample_ts timestamp, host_name string, resource string, usage double, received_at timestamp")
+    limits = spark.createDataFrame([("cpu_usage", 80.0)], "resource string, threshold double")
+    found = monitoring.resource_incidents(samples, limits).orderBy("started_at").collect()
+    assert [tuple(r)[2:] for r in found] == [(hour(0), hour(2), 3, 90.0, False), (hour(30), hour(80), 2, 99.0, True)]
+
+
+def test_one_alert_per_incident(spark, odd_dir, workdir):
+    found = jobs.resource_incidents(spark, odd_dir, workdir + "/alerts")
+    key = ["host_name", "resource", "started_at"]
+    assert found.count() == found.select(key).distinct().count() == spark.read.json(workdir + "/alerts").count()
