@@ -62,17 +62,17 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 def temporary_path(spark: SparkSession, *parts: str) -> str:
     """As :func:`scratch_path`, but removed when the Python process that asked for it ends."""
     path = scratch_path(spark, *parts)
-    atexit.register(_remove, spark, path)
+    atexit.register(_remove, spark, path, spark.sparkContext._jsc.hadoopConfiguration())
     return path
 
 
-def _remove(spark: SparkSession, path: str) -> None:
+def _remove(spark: SparkSession, path: str, storage_settings) -> None:
     jvm = spark.sparkContext._jvm
     if jvm is None:
         return
     try:
         folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
+        folder.getFileSystem(storage_settings).delete(folder, True)
     except Exception as exc:
         print(f"could not remove the intermediate table {path}: {exc}")
 
