@@ -40,6 +40,8 @@ MAGIC = b"TOKENID1"
 BLOCK_IDS = 1 << 16
 CACHED_PIECES = 500_000
 TOGETHER = 256
+# What the tokenizer and the split into pieces hold takes many times the size of the texts.
+BATCH_BYTES = 1 << 20
 MANIFEST = "path string, first_key long, n_docs long, n_ids long"
 
 _encoders: dict[str, Callable[[list[str]], list[bytes]]] = {}
@@ -132,6 +134,14 @@ def _vocabulary_bits(path: str, end_id: int) -> int:
     return max(end_id, *vocabulary.values()).bit_length()
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], encode: Callable[[list[str]], list[bytes]],
+             end_id: int) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """The keys of a few documents at a time, and their ids with the end id."""
+    last = np.array([end_id], "<u4").tobytes()
+    for batch in slices(batches, limit=BATCH_BYTES):
+        yield batch.column("_key").to_numpy(), [ids + last for ids in encode([t or "" for t in batch.column("text").to_pylist()])]
+
+
 class _Writer:
     """Packs ids block by block into an open file."""
 
@@ -169,17 +179,15 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
     bits = _vocabulary_bits(tokenizer, end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, writer, index, last = _encoder(tokenizer), None, [], np.array([end_id], "<u4").tobytes()
-        for batch in slices(batches):
+        writer, index = None, []
+        for keys, encoded in _encoded(batches, _encoder(tokenizer), end_id):
             if writer is None:
                 files, path = pyarrow.fs.FileSystem.from_uri(folder)
                 path = f"{path}/{uuid.uuid4().hex}.tokens"
                 files.create_dir(os.path.dirname(path))
                 writer = _Writer(files.open_output_stream(path), bits)
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            encoded = [ids + last for ids in encode(texts)]
             ends = writer.ids + np.cumsum([len(x) // 4 for x in encoded])
-            index.append(np.column_stack([np.r_[writer.ids, ends[:-1]], ends, batch.column("_key").to_numpy()]))
+            index.append(np.column_stack([np.r_[writer.ids, ends[:-1]], ends, keys]))
             writer.add(np.frombuffer(b"".join(encoded), "<u4"))
         if writer is not None:
             rows = np.concatenate(index)

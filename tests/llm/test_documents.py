@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.fs
 import pytest
 from pyspark.sql import functions as F
@@ -179,6 +180,19 @@ def test_toxic_words_are_learnt(spark):
     assert sum((r.score >= 0.3) == r.bad for r in scored) > 1190
 
 
+def test_few_texts_are_encoded_at_once():
+    texts, sizes = ["x" * 1000] * 5000, []
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5000)), pa.array(texts)], ["_key", "text"])
+
+    def encode(some):
+        sizes.append(sum(map(len, some)))
+        return [b""] * len(some)
+
+    found = list(tokens._encoded(iter([batch]), encode, 2))
+    assert np.concatenate([keys for keys, _ in found]).tolist() == list(range(5000))
+    assert sum(sizes) == 5_000_000 and max(sizes) <= 1 << 20
+
+
 @pytest.mark.parametrize("frequent", [0, 5, 40])
 def test_nearest_examples_are_exact(frequent):
     rng = np.random.default_rng(3)
