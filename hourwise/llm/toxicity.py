@@ -46,7 +46,7 @@ PREFIXES = (4, 5, 6)
 # How much more a term weighs if its use depends on the label.
 TELLING = 10
 # So many of the most frequent terms have a column in a table, and so many documents are compared with it at once.
-FREQUENT = 1024
+FREQUENT = 2048
 TOGETHER = 256
 # The terms of a text take many times its size.
 BATCH_BYTES = 1 << 20
@@ -57,7 +57,8 @@ def _terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     words = name_words(*texts_of(batch.column("text")), FOLDED, PREFIXES)
     rows = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
     terms, used = np.concatenate([words.names, *words.prefixes]), np.tile(rows, 1 + len(PREFIXES))
-    return terms[terms != 0], used[terms != 0]
+    real = terms != 0
+    return terms[real], used[real]
 
 
 def _example_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -95,25 +96,44 @@ def _part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
 
 
-def _vectors(batch: pa.RecordBatch, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places in ``vocabulary`` of the terms of each text, how often it uses them, and where each
+class Places:
+    """The places of terms in a sorted vocabulary.
+
+    The names of terms are spread evenly, so their first bits tell about where they stand.
+    """
+
+    def __init__(self, vocabulary: np.ndarray):
+        self.bits = max(1, len(vocabulary).bit_length())
+        self.terms = np.r_[vocabulary, np.uint64(2**64 - 1)]
+        self.shift = np.uint64(64 - self.bits)
+        self.starts = np.searchsorted(vocabulary, np.arange(1 << self.bits, dtype=np.uint64) << self.shift)
+
+    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``terms`` are in the vocabulary, and the places of those."""
+        at = self.starts[(terms >> self.shift).view(np.int64)]
+        behind = np.flatnonzero(self.terms[at] < terms)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.terms[at[behind]] < terms[behind]]
+        known = np.flatnonzero((self.terms[at] == terms) & (at < len(self.terms) - 1))
+        return known, at[known]
+
+
+def _vectors(batch: pa.RecordBatch, places: Places) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places in the vocabulary of the terms of each text, how often it uses them, and where each
     text's terms begin, with the end at last."""
     terms, rows = _terms(batch)
-    found, at = np.unique(terms, return_inverse=True)
-    place = np.searchsorted(vocabulary, found)
-    known = place < len(vocabulary)
-    known[known] = vocabulary[place[known]] == found[known]
-    ok = known[at]
-    pairs, times = np.unique(rows[ok] * np.int64(len(vocabulary) + 1) + place[at[ok]], return_counts=True)
-    rows, terms = np.divmod(pairs, len(vocabulary) + 1)
-    return terms, times, np.searchsorted(rows, np.arange(batch.num_rows + 1))
+    known, place = places.find(terms)
+    pairs, times = np.unique((rows[known] << places.bits) + place, return_counts=True)
+    return pairs & ((1 << places.bits) - 1), times, np.searchsorted(pairs, np.arange(batch.num_rows + 1) << places.bits)
 
 
 def _example_vectors(examples: DataFrame, vocabulary: np.ndarray) -> pa.Table:
     """Per example, its key and label, the places in ``vocabulary`` of its terms, and how often it uses them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = Places(vocabulary)
         for batch in slices(batches, limit=BATCH_BYTES):
-            terms, times, ends = _vectors(batch, vocabulary)
+            terms, times, ends = _vectors(batch, places)
             ends = pa.array(ends.astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_key"), batch.column("label"), pa.ListArray.from_arrays(ends, pa.array(terms.astype(np.int32))),
@@ -181,24 +201,26 @@ class ExampleIndex:
             for row, (a, b) in enumerate(zip(own, own[1:])):
                 listed = columns[a:b] < 0
                 scores = self._listed(terms[a:b][listed], weights[a:b][listed])
-                rough = scores + products[row]
+                rough = products[row]
+                np.add(rough, scores, out=rough, casting="same_kind")
                 if leave_out is not None:
                     rough[leave_out[begin + row]] = 0
                 # The products are rounded, so all that may be among the highest are added up again.
                 least = np.partition(rough, -count)[-count] if len(rough) > count else 0
-                near = np.flatnonzero((rough > 0) & (rough >= least - 1e-5))
+                near = np.flatnonzero(rough >= least - 1e-5 if least > 1e-5 else rough > 0)
                 cosines = scores[near] + (self.table[near[:, None], columns[a:b][~listed]] * weights[a:b][~listed]).sum(axis=1)
                 best = _highest(cosines, count)
                 yield near[best], cosines[best]
 
     def _listed(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What the terms with lists add to the cosine of each example."""
-        starts, stops = self.starts[terms], self.starts[terms + 1]
-        lists = [slice(a, b) for a, b in zip(starts.tolist(), stops.tolist())]
-        if not lists:
-            return np.zeros(len(self.table))
-        parts = np.concatenate([self.weights[x] for x in lists]) * np.repeat(weights, stops - starts)
-        return np.bincount(np.concatenate([self.examples[x] for x in lists]), parts, len(self.table))
+        starts = self.starts[terms]
+        sizes = self.starts[terms + 1] - starts
+        entries = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        entries += np.arange(len(entries))
+        parts = np.repeat(weights, sizes)
+        parts *= self.weights.take(entries)
+        return np.bincount(self.examples.take(entries), parts, len(self.table))
 
 
 def _highest(scores: np.ndarray, count: int) -> np.ndarray:
@@ -285,9 +307,9 @@ def _rarity(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     size = len(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(size + 1, np.int64)  # the last one counts the documents
+        places, uses = Places(vocabulary), np.zeros(size + 1, np.int64)  # the last one counts the documents
         for batch in slices(batches, limit=BATCH_BYTES):
-            uses[:size] += np.bincount(_vectors(batch, vocabulary)[0], minlength=size)
+            uses[:size] += np.bincount(_vectors(batch, places)[0], minlength=size)
             uses[size] += batch.num_rows
         used = np.flatnonzero(uses)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(uses[used])], ["term", "uses"])
@@ -343,8 +365,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", labe
     steps = _calibration(spark, scorer, fitted.labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = Places(scorer.value.vocabulary)
         for batch in slices(batches, limit=BATCH_BYTES):
-            terms, times, ends = _vectors(batch, scorer.value.vocabulary)
+            terms, times, ends = _vectors(batch, places)
             known: dict[tuple[bytes, bytes], int] = {}  # documents that use the same terms score alike
             same = np.array([known.setdefault((terms[a:b].tobytes(), times[a:b].tobytes()), len(known)) for a, b in zip(ends, ends[1:])])
             _, first = np.unique(same, return_index=True)

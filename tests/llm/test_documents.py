@@ -193,6 +193,17 @@ def test_few_texts_are_encoded_at_once():
     assert sum(sizes) == 5_000_000 and max(sizes) <= 1 << 20
 
 
+@pytest.mark.parametrize("size", [0, 1, 7, 5000])
+def test_terms_are_found_in_the_vocabulary(size):
+    rng = np.random.default_rng(4)
+    ends = np.array([0, 2**64 - 1], np.uint64)
+    vocabulary = np.unique(np.r_[rng.integers(0, 2**64 - 1, size, np.uint64), ends[:size]])
+    terms = np.r_[rng.permutation(np.repeat(vocabulary, 3)), rng.integers(0, 2**64 - 1, 1000, np.uint64), ends]
+    known, places = toxicity.Places(vocabulary).find(terms)
+    assert (known == np.flatnonzero(np.isin(terms, vocabulary))).all()
+    assert (vocabulary[places] == terms[known]).all()
+
+
 @pytest.mark.parametrize("frequent", [0, 5, 40])
 def test_nearest_examples_are_exact(frequent):
     rng = np.random.default_rng(3)
