snapshot_record_history: shuffle the raw rows once

Symptom: the history shuffled 219 MB for 33 MB of raw rows.
Evidence: every row travelled twice, by record and load time to pick the standing row (119 MB, its values held twice), and by record to number the versions (99 MB).
Fix: shuffle by record once and do both there; records that fill more than a thousandth of the table are still reduced before the shuffle, so their copies don't end up in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 382 -> 378 s, shuffle 2.20 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.73 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 1345 -> 1250 s, shuffle 13.24 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 4.39 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 503 -> 168 MB; with hot keys, at 1 GB of input CPU 391 -> 310 s, shuffle 2.20 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.73 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 # Relative standard deviation of the HyperLogLog++ estimate (2^14 registers per group).
 DEFAULT_RSD = 0.01
 
+# A value is frequent if more than one in this many rows has it.
+FREQUENT_ONE_IN = 1000
+
+
+def frequent_values(df: DataFrame, column: str) -> list:
+    """Values of ``column`` that each fill more than a thousandth of the rows and occur more than once.
+
+    One scan with a sketch of fixed size finds them.  Values close to that share may be missed or added, so use the
+    list to plan work, not for results.  It has at most `FREQUENT_ONE_IN` values, however large the table is.
+    """
+    top = F.expr(f"approx_top_k({column}, {FREQUENT_ONE_IN}, {10 * FREQUENT_ONE_IN})")
+    found = df.agg(F.count(column).alias("rows"), top.alias("top")).first()
+    return [t["item"] for t in found["top"] if t["count"] > max(1, found["rows"] / FREQUENT_ONE_IN)]
+
 
 def approx_distinct_by_group(
     df: DataFrame,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwise.operators.monitoring import latest_per_key
+from hourwise.operators.sketches import frequent_values
 from hourwise.plans.loads import delivery_order
 from hourwise.schema import RAW_COLUMNS
 from hourwise.sources.tables import latest_version, overwrite_table, read_path
@@ -17,13 +18,27 @@ from hourwise.sources.tables import latest_version, overwrite_table, read_path
 VALUES = [c for c in RAW_COLUMNS if c != "instant"]
 
 
+def standing_rows(raw: DataFrame) -> DataFrame:
+    """Per record and load time, the row that `loads.dedupe_raw` would choose.
+
+    The rows are shuffled once, by record, which also serves what compares a record's rows afterwards.  Records that
+    hold much of the table are reduced before that, so that their copies don't all travel to one task.
+    """
+    keys, order = ["instant", "loaded_at"], delivery_order(raw.columns)
+    frequent = frequent_values(raw, "instant")
+    if frequent:
+        is_frequent = F.col("instant").isin(frequent)
+        raw = raw.where(~is_frequent).unionByName(latest_per_key(raw.where(is_frequent), keys, order))
+    return latest_per_key(raw.repartition("instant"), keys, order)
+
+
 def record_history(raw: DataFrame) -> DataFrame:
     """One row per version of each record in ``raw``.
 
     Of the rows of a record with one load time, the one that `loads.dedupe_raw` would choose counts.  It starts a
     version unless it repeats the values of the one before.
     """
-    rows = latest_per_key(raw.where(F.col("instant").isNotNull()), ["instant", "loaded_at"], delivery_order(raw.columns))
+    rows = standing_rows(raw.where(F.col("instant").isNotNull()))
     by_time = Window.partitionBy("instant").orderBy(F.col("loaded_at").asc_nulls_first())
     values = F.struct(*VALUES)
     versions = rows.withColumn("changed", ~values.eqNullSafe(F.lag(values).over(by_time))).where("changed")

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from hourwise.jobs import common, loads
+from hourwise.operators.sketches import frequent_values
 from hourwise.plans import history
 from hourwise.plans.loads import dedupe_raw
 from hourwise.schema import RAW_TABLE_SCHEMA
@@ -34,3 +35,22 @@ def test_versions_stay_and_none_is_added_twice(spark, workdir):
     assert read(history.update_history(first, workdir)) == expected
     later = _raw(spark, [(1, 9, day(4))])  # the raw table was rebuilt and has only the newest row
     assert read(history.update_history(later, workdir)) == expected[:2] + [(3, 5, day(3), day(4), False), (4, 9, day(4), None, True)]
+
+
+def test_rows_are_shuffled_once(spark, mid_dir):
+    plan = history.record_history(common.raw_table(spark, mid_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_record_with_much_of_the_table(spark):
+    # Made-up deliveries: record 1 comes 500 times with four load times, one of them null, the others once each.
+    day = lambda n: dt.datetime(2012, 1, n) if n else None
+    rows = [(1, n % 7, day(n % 4)) for n in range(500)] + [(n, None, None) for n in range(2, 2002)] + [(None, 5, day(1))]
+    raw = _raw(spark, rows)
+    assert frequent_values(raw, "instant") == [1]
+    found = history.record_history(raw)
+    assert [tuple(r) for r in found.where("instant = 1").orderBy("version").select("cnt", "valid_from").collect()] == [(6, None)]
+    assert found.where("instant > 1 and cnt is null and valid_from is null and is_current").count() == 2000
+    assert found.count() == 2001
+    assert frequent_values(raw.where("instant > 1"), "instant") == []
+    assert history.record_history(raw.limit(0)).isEmpty()
