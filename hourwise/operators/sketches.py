load_reconciliation: shuffle records and raw rows once each

Symptom: the comparison shuffled 392 MB for 80 MB of feed lines and raw rows.
Evidence: both sides travelled twice with all 17 columns, first to be grouped and then for the join (84 + 94 and 82 + 82 MB), because the null-safe join keys differ from the grouping columns.
Fix: compare the values beside the index as one text that is never null, so distinct raw rows are joined where they lie; store the parsed records and count only those of a frequent index before the shuffle. The record history now uses the same helper for frequent records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1083 -> 1041 s, shuffle 4.56 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.05 GB, longest task 55 -> 52 s, peak JVM execution memory of a task 404 -> 336 MB; at 6 GB of input CPU 4940 -> 4916 s, shuffle 27.73 -> 13.63 GB, spill 0.53 -> 0.53 GB, read 4.89 -> 6.71 GB, longest task 117 -> 97 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1064 -> 1040 s, shuffle 4.52 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.08 GB, longest task 54 -> 73 s, peak JVM execution memory of a task 404 -> 336 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,19 @@ def frequent_values(df: DataFrame, column: str) -> list:
     return [t["item"] for t in found["top"] if t["count"] > max(1, found["rows"] / FREQUENT_ONE_IN)]
 
 
+def reduce_frequent(df: DataFrame, column: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``df`` with the rows of its frequent values of ``column`` replaced by what ``reduce`` makes of them.
+
+    For rows that are shuffled by ``column`` next: the copies of a frequent value then don't all travel to one task,
+    and the other rows needn't be grouped for its sake.
+    """
+    frequent = frequent_values(df, column)
+    if not frequent:
+        return df
+    is_frequent = F.coalesce(F.col(column).isin(frequent), F.lit(False))
+    return df.where(~is_frequent).unionByName(reduce(df.where(is_frequent)))
+
+
 def approx_distinct_by_group(
     df: DataFrame,
     value: str,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwise.operators.monitoring import latest_per_key
-from hourwise.operators.sketches import frequent_values
+from hourwise.operators.sketches import reduce_frequent
 from hourwise.plans.loads import delivery_order
 from hourwise.schema import RAW_COLUMNS
 from hourwise.sources.tables import latest_version, overwrite_table, read_path
@@ -24,12 +24,8 @@ def standing_rows(raw: DataFrame) -> DataFrame:
     The rows are shuffled once, by record, which also serves what compares a record's rows afterwards.  Records that
     hold much of the table are reduced before that, so that their copies don't all travel to one task.
     """
-    keys, order = ["instant", "loaded_at"], delivery_order(raw.columns)
-    frequent = frequent_values(raw, "instant")
-    if frequent:
-        is_frequent = F.col("instant").isin(frequent)
-        raw = raw.where(~is_frequent).unionByName(latest_per_key(raw.where(is_frequent), keys, order))
-    return latest_per_key(raw.repartition("instant"), keys, order)
+    standing = lambda rows: latest_per_key(rows, ["instant", "loaded_at"], delivery_order(raw.columns))
+    return standing(reduce_frequent(raw, "instant", standing).repartition("instant"))
 
 
 def record_history(raw: DataFrame) -> DataFrame:

@@ -18,11 +18,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourwise.functions import parsing as P
 from hourwise.functions.temporal import as_timestamp_literal, utc_date
 from hourwise.operators.joins import join_files, materialize
 from hourwise.operators.monitoring import latest_per_key
+from hourwise.operators.sketches import reduce_frequent
 from hourwise.schema import RAW_FIELDS, RAW_RANGES, RAW_TABLE_SCHEMA
 from hourwise.sources import feed
 from hourwise.sources.tables import append_to_table, ensure_table, overwrite_table
@@ -204,22 +206,32 @@ def manifest_reconciliation(feed_files: DataFrame, feed_lines: DataFrame) -> Dat
     return out.withColumn("matches", F.col("declared_rows") == F.col("received_records"))
 
 
+def values_text() -> Column:
+    """The 16 columns beside ``instant`` as one text, the same for equal values only: NULL equals NULL, and -0.0 equals 0.0."""
+    values = [F.when(F.col(n) == 0, 0.0).otherwise(F.col(n)) if isinstance(t, T.DoubleType) else F.col(n)
+              for n, t in RAW_FIELDS if n != "instant"]
+    return F.concat_ws(",", *[F.coalesce(v.cast("string"), F.lit("")) for v in values])
+
+
 def load_reconciliation(feed_lines: DataFrame, raw: DataFrame) -> DataFrame:
     """Per dropped file, whether its clean records are in the raw table.
 
     A record is loaded the same if a raw row equals it in all 17 columns, NULL being equal to NULL; changed if its
-    index is there but no such row; and missing otherwise.  Equal records of a file, and equal raw rows, are counted
+    index is there but no such row; and missing otherwise.  The values beside the index are compared as one text, so
+    each side is shuffled once.  Equal raw rows, and equal records of a file if their index is frequent, are counted
     before they travel, so neither a record that is sent again and again nor a frequent index fills one task.
     """
-    clean = feed.parsed_records(feed_lines).where(
-        (F.col("bad_fields") == 0) & (F.col("field_count") == EXPECTED_FIELDS) & F.col("instant").isNotNull())
-    records = clean.groupBy("file_name", *RAW_NAMES).agg(F.count("*").alias("n"))
-    stored = raw.select(*RAW_NAMES).where(F.col("instant").isNotNull()).distinct()
-    equal = F.lit(True)
-    for name in RAW_NAMES:
-        equal = equal & F.equal_null(records[name], stored[name])
-    same = materialize(records.join(stored.withColumn("same", F.lit(True)), equal, "left").select(
-        "file_name", records["instant"], "n", F.coalesce("same", F.lit(False)).alias("same")))
+    clean = materialize(feed.parsed_records(feed_lines).where(
+        (F.col("bad_fields") == 0) & (F.col("field_count") == EXPECTED_FIELDS) & F.col("instant").isNotNull()
+    ).select("file_name", *RAW_NAMES))
+    records = reduce_frequent(
+        clean.select("file_name", "instant", values_text().alias("text"), F.lit(1).cast("long").alias("n")), "instant",
+        lambda rows: rows.groupBy("file_name", "instant", "text").agg(F.sum("n").alias("n")))
+    stored = raw.where(F.col("instant").isNotNull())
+    # Spark takes texts for shorter than these are, and would broadcast too many of them.
+    equal = stored.select("instant", values_text().alias("text")).distinct().withColumn("same", F.lit(True)).hint("merge")
+    same = materialize(records.join(equal, ["instant", "text"], "left").select(
+        "file_name", "instant", "n", F.coalesce("same", F.lit(False)).alias("same")))
     # Only records without an equal raw row have to be looked up by their index.
     others = same.where(~F.col("same")).groupBy("file_name", "instant").agg(F.sum("n").alias("n"))
     known = stored.select("instant").distinct().withColumn("known", F.lit(True))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourwise.jobs import loads as jobs
+from hourwise.operators.joins import materialize
 from hourwise.plans import loads, senders
 from hourwise.sources import feed
 from hourwise.sources.tables import read_path
@@ -129,3 +130,26 @@ def test_reconciliation_compares_whole_records(spark):
     raw = loads.full_refresh(_lines(spark, [HEADER, GOOD, GOOD, "2" + without[1:]]), "2013-01-01")
     found = {r.file_name: tuple(r)[1:] for r in loads.load_reconciliation(lines, raw).collect()}
     assert found == {"drops/f.csv": (5, 3, 1, 1), "drops/empty.csv": (0, 0, 0, 0)}
+
+
+def test_reconciliation_compares_values_not_texts(spark):
+    # Made-up records: a negative zero and another notation are the same; a count that moved to the next column isn't.
+    stored = [GOOD, "2" + GOOD[1:], "3" + GOOD[1:].replace(",3,13,", ",3,,")]
+    sent = [GOOD.replace(",0,3,13", ",-0.0,3,13"), "2" + GOOD[1:].replace("0.24", "2.4e-1"), "3" + GOOD[1:].replace(",3,13,", ",,3,")]
+    raw = loads.full_refresh(_lines(spark, [HEADER, *stored]), "2013-01-01")
+    found = loads.load_reconciliation(_lines(spark, [HEADER, *sent]), raw)
+    assert [tuple(r)[1:] for r in found.collect()] == [(3, 2, 1, 0)]
+    assert [tuple(r)[1:] for r in loads.load_reconciliation(_lines(spark, [HEADER, *sent]), raw.limit(0)).collect()] == [(3, 0, 0, 3)]
+
+
+def test_reconciliation_shuffles_each_side_once(spark, mid_dir, monkeypatch):
+    plans = []
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(loads, "materialize", stored)
+    jobs.load_reconciliation(spark, mid_dir)
+    joined = [p for p in plans if "SortMergeJoin" in p]
+    assert [p.count("Exchange hashpartitioning") for p in joined] == [2]
